@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
+from ..functions.numeric import round_half_even
 from ..functions.ordering import (kth_values, kth_values_by_count, positioned,
                                   quantile_positions, rank_quintile)
 from ..sources.schemas import FEATURES_SCHEMA
+from .features import customer_totals, invoice_totals
 
 FEATURE_COLUMNS = tuple(f.name for f in FEATURES_SCHEMA.fields)
 
@@ -115,3 +117,21 @@ def score_customers(base: DataFrame, rules: list[tuple],
     scored = scored.withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
     scored = scored.withColumn("segment", segment_of(rules))
     return scored.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES_SCHEMA.fields])
+
+
+def promo_season_variant(features_df: DataFrame, clean: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Promotion orders, dependency and revenue loyalty under ``cfg.promo_months``.
+
+    Only the promotion count depends on the season, so it alone is recomputed
+    from the lines and joined to the unchanged value tiers.
+    """
+    totals = customer_totals(invoice_totals(clean, cfg)).filter(F.col("n_orders") > 0)
+    dep = round_half_even(F.col("promo_orders") / (F.col("n_orders") + F.lit(cfg.ratio_epsilon)),
+                          cfg.dependency_places)
+    return (features_df.select("customer_id", "value_tier")
+            .join(totals.select("customer_id", "promo_orders", "n_orders"), "customer_id")
+            .select("customer_id", F.col("promo_orders").cast("long"), dep.alias("dependency_score"),
+                    "value_tier")
+            .select("customer_id", "promo_orders", "dependency_score",
+                    ((F.col("value_tier") == "High")
+                     & (F.col("dependency_score") < cfg.loyal_max_dependency)).cast("int").alias("loyal_defa")))
