@@ -39,7 +39,12 @@ def _cohort_label(mi) -> F.Column:
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Distinct active customers per acquisition month and months since it."""
-    active = _with_cohort(customer_months(lines))
+    return cohort_counts(customer_months(lines))
+
+
+def cohort_counts(months: DataFrame) -> DataFrame:
+    """Cohort table from distinct (customer_id, mi) activity rows."""
+    active = _with_cohort(months)
     return (active.groupBy("cohort_mi", (F.col("mi") - F.col("cohort_mi")).alias("month_number"))
             .agg(F.count(F.lit(1)).alias("customers"))
             .select(_cohort_label(F.col("cohort_mi")).alias("cohort_month"),

@@ -24,12 +24,13 @@ TOTAL_COLUMNS = ("customer_id", "first_purchase", "last_purchase", "n_orders", "
                  "total_qty", "return_qty", "promo_orders")
 
 
-def invoice_totals(clean: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def invoice_totals(clean: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG,
+                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (customer, invoice) of kept lines with sale and return sums."""
     sale = F.col("kind") == "sale"
     ret = F.col("kind") == "return"
     promo = sale & F.month("invoice_date").isin(list(cfg.promo_months))
-    return clean.groupBy("customer_id", "invoice").agg(
+    return clean.groupBy("customer_id", "invoice", *extra_keys).agg(
         F.count_if(sale).alias("sale_lines"),
         F.sum(F.when(sale, F.col("revenue").cast(EXACT))).alias("sale_revenue"),
         F.sum(F.when(sale, F.col("quantity"))).alias("sale_qty"),

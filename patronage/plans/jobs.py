@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..operators import (approx, cleaning, cohorts, dashboard, distributions, features, insights,
-                         models, playbook, profile, quality, scoring, targeting)
+                         models, playbook, profile, quality, scoring, targeting, upsert)
 from ..sources import invoices
 from ..sources.schemas import FEATURES_SCHEMA, PROFILE_SCHEMA, V_RFM_COLUMNS
+from ..streaming import lines as stream_lines
 from .context import RunContext
 
 # Parameters of the reports, at their defaults.
@@ -428,3 +429,52 @@ def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return models.churn_propensity(ctx.clean(), CHURN_CUTOFF, CHURN_HORIZON_DAYS)
+
+
+# ---- incremental and streaming --------------------------------------------
+
+def customer_base_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the current export day by day of loading into stored customer totals."""
+    ctx = _ctx(spark, data_dir)
+    log = upsert.CustomerTotalsLog(spark, ctx.store, "customer_base_upsert", ctx.cfg)
+    return upsert.upsert_by_load_day(log, ctx.lines)
+
+
+def _stream_root(ctx: RunContext, name: str) -> str:
+    return f"{ctx.store.root}/_streams/{name}"
+
+
+def streaming_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer totals kept current from the line stream, late lines included."""
+    ctx = _ctx(spark, data_dir)
+    log = upsert.CustomerTotalsLog(spark, ctx.store, "streaming_customer_rfm", ctx.cfg)
+    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    return stream_lines.customer_totals_stream(stream, log, _stream_root(ctx, "customer_rfm"))
+
+
+def streaming_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streamed line with its status: kept lines and quarantine, exactly once."""
+    ctx = _ctx(spark, data_dir)
+    root = _stream_root(ctx, "clean_lines")
+    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    stream_lines.clean_line_stream(stream, f"{root}/clean", f"{root}/quarantine",
+                                   f"{root}/_checkpoints", ctx.cfg)
+    schema = cleaning.classify_lines(spark.createDataFrame([], stream_lines.LINE_SCHEMA)).schema
+    return (spark.read.schema(schema).parquet(f"{root}/clean")
+            .unionByName(spark.read.schema(schema).parquet(f"{root}/quarantine")))
+
+
+def streaming_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sale totals from the line stream, revised by late lines."""
+    ctx = _ctx(spark, data_dir)
+    state = stream_lines.hourly_sales_state(spark, ctx.store)
+    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    return stream_lines.hourly_sales_stream(stream, state, _stream_root(ctx, "hourly_sales"), ctx.cfg)
+
+
+def streaming_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort activity counts from the line stream, cohorts revised by late lines."""
+    ctx = _ctx(spark, data_dir)
+    state = stream_lines.cohort_activity_state(spark, ctx.store)
+    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    return stream_lines.cohort_activity_stream(stream, state, _stream_root(ctx, "cohort_activity"))

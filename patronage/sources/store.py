@@ -43,20 +43,23 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def current_path(self, name: str) -> str | None:
-        """Folder of the newest committed version of ``name``, if any."""
+        """Folder of the newest committed version of ``name``, if any.
+
+        Versions are named by write time, so they are checked newest first and
+        the first committed one wins.
+        """
         jvm = self.spark.sparkContext._jvm
         base, fs = _fs(self.spark, self.table_dir(name))
         if not fs.exists(base):
             return None
-        best = None
-        for status in fs.listStatus(base):
-            folder = status.getPath()
-            if not status.isDirectory() or not folder.getName().startswith("v"):
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-                if best is None or folder.getName() > best.getName():
-                    best = folder
-        return None if best is None else best.toString()
+        folders = sorted((st.getPath() for st in fs.listStatus(base)
+                          if st.isDirectory() and st.getPath().getName().startswith("v")),
+                         key=lambda p: p.getName(), reverse=True)
+        for folder in folders:
+            if (fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+                    or fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_COMMITTED"))):
+                return folder.toString()
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -69,6 +72,26 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_many(self, name: str, tables: dict[str, DataFrame]) -> str:
+        """Write several tables as one version of ``name``, committed together.
+
+        Each part is written under the version folder; the ``_COMMITTED``
+        marker that makes the version visible is created only after all parts
+        are in place.
+        """
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_dir(name)}/{version}"
+        for part, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{part}")
+        marker, fs = _fs(self.spark, f"{path}/_COMMITTED")
+        fs.create(marker, False).close()
+        return path
+
+    def read_part(self, name: str, part: str, version: str | None = None) -> DataFrame | None:
+        """One part of a version written by ``write_many`` (the current one by default)."""
+        path = version or self.current_path(name)
+        return None if path is None else self.spark.read.parquet(f"{path}/{part}")
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read the current version; with ``schema``, fail unless it matches exactly."""
         path = self.current_path(name)
