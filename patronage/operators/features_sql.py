@@ -55,12 +55,13 @@ def base_features_cte(promo_months=(11, 12)) -> str:
 sales AS (SELECT * FROM clean WHERE kind = 'sale'),
 snap AS (SELECT max(invoice_date) + INTERVAL 1 DAY AS t FROM sales),
 inv AS (
-  SELECT customer_id, invoice, coalesce(sum(revenue), 0) AS inv_rev
+  SELECT customer_id, invoice, coalesce(CAST(sum(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE), 0) AS inv_rev
   FROM sales GROUP BY customer_id, invoice
 ),
 agg AS (
   SELECT customer_id, max(invoice_date) AS last_purchase, min(invoice_date) AS first_purchase,
-    count(DISTINCT invoice) AS n_orders, coalesce(sum(revenue), 0) AS monetary,
+    count(DISTINCT invoice) AS n_orders,
+    coalesce(CAST(sum(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE), 0) AS monetary,
     sum(quantity) AS total_qty, count(DISTINCT stock_code) AS n_items,
     count(DISTINCT CASE WHEN month(invoice_date) IN ({months}) THEN invoice END) AS promo_orders
   FROM sales GROUP BY customer_id
