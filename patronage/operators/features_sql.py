@@ -70,7 +70,10 @@ ret AS (
   SELECT customer_id, abs(sum(quantity)) AS return_qty FROM clean
   WHERE kind = 'return' GROUP BY customer_id
 ),
-aov AS (SELECT customer_id, avg(inv_rev) AS avg_order_val FROM inv GROUP BY customer_id),
+aov AS (
+  SELECT customer_id, CAST(sum(CAST(inv_rev AS DECIMAL(38,12))) AS DOUBLE) / count(*) AS avg_order_val
+  FROM inv GROUP BY customer_id
+),
 base AS (
   SELECT a.customer_id, a.last_purchase, a.first_purchase,
     date_sub('day', a.last_purchase, s.t) AS recency,

@@ -27,8 +27,8 @@ SEGMENT_PROFILE_CTE = F + f""",
 prof0 AS (
   SELECT segment, count(*) AS customers,
     {_even('avg(recency)', 2)} AS avg_recency, {_even('avg(frequency)', 2)} AS avg_frequency,
-    {_even('avg(monetary)', 2)} AS avg_monetary, {_even('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE)', 2)} AS total_revenue,
-    {_even('avg(dependency_score)', 2)} AS avg_dependency,
+    {_even('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 2)} AS avg_monetary, {_even('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE)', 2)} AS total_revenue,
+    {_even('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 2)} AS avg_dependency,
     {_even('avg(satisfaction_flag)', 2)} AS pct_satisfied,
     {_even('avg(loyal_defa)', 2)} AS loyal_defa_pct, {_even('avg(loyal_defb)', 2)} AS loyal_defb_pct
   FROM features GROUP BY segment
@@ -45,8 +45,8 @@ SELECT CASE WHEN loyal_defa = 1 AND loyal_defb = 1 THEN 'Loyal (Both Definitions
             WHEN loyal_defa = 1 THEN 'Loyal by Revenue'
             WHEN loyal_defb = 1 THEN 'Loyal by Behaviour'
             ELSE 'Discount Hunter / Inactive' END AS loyalty_class,
-  count(*) AS customers, {_up('avg(monetary)', 2)} AS avg_revenue,
-  {_up('avg(dependency_score)', 3)} AS avg_dependency, {_up('avg(frequency)', 1)} AS avg_orders,
+  count(*) AS customers, {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 2)} AS avg_revenue,
+  {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_dependency, {_up('avg(frequency)', 1)} AS avg_orders,
   {_up('avg(recency)', 0)} AS avg_recency_days, {_up('100 * avg(return_rate)', 1)} AS return_rate_pct,
   {_up('100 * avg(satisfaction_flag)', 1)} AS pct_satisfied
 FROM features GROUP BY 1"""
@@ -58,16 +58,16 @@ loyal AS (
 )
 SELECT CAST(q AS INTEGER) AS revenue_quintile, count(*) AS customers,
   {_up('avg(recency)', 0)} AS avg_recency, {_up('avg(frequency)', 1)} AS avg_frequency,
-  {_up('avg(monetary)', 2)} AS avg_revenue, {_up('avg(dependency_score)', 3)} AS avg_promo_dependency,
+  {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 2)} AS avg_revenue, {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_promo_dependency,
   {_up('avg(tenure_days / 365.25)', 1)} AS avg_tenure_years
 FROM loyal GROUP BY q"""
 
 VALUE_TIER_DRIVERS_SQL = F + f"""
 SELECT value_tier, count(*) AS customers, {_up('avg(recency)', 0)} AS avg_recency,
   {_up('avg(frequency)', 1)} AS avg_frequency, {_up('avg(tenure_days)', 0)} AS avg_tenure_days,
-  {_up('avg(dependency_score)', 3)} AS avg_dependency,
+  {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_dependency,
   {_up('100 * avg(return_rate)', 1)} AS avg_return_rate_pct,
-  {_up('100 * avg(satisfaction_flag)', 1)} AS pct_satisfied, {_up('avg(monetary)', 2)} AS avg_revenue
+  {_up('100 * avg(satisfaction_flag)', 1)} AS pct_satisfied, {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 2)} AS avg_revenue
 FROM features GROUP BY value_tier"""
 
 CHURN_WARNINGS_SQL = F + f"""
@@ -86,17 +86,17 @@ cf AS (SELECT p.country, f.* FROM pairs p JOIN features f USING (customer_id))""
 
 COUNTRY_DEMAND_SQL = _COUNTRY_CTE + f"""
 SELECT country, count(*) AS customers, {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE)', 0)} AS total_revenue,
-  {_up('avg(dependency_score)', 3)} AS avg_dependency, {_up('avg(frequency)', 1)} AS avg_frequency,
+  {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_dependency, {_up('avg(frequency)', 1)} AS avg_frequency,
   {_up('avg(recency)', 0)} AS avg_recency, {_up('100 * avg(return_rate)', 1)} AS avg_return_rate_pct,
-  CASE WHEN avg(dependency_score) < 0.4 THEN 'Organic Demand'
-       WHEN avg(dependency_score) < 0.65 THEN 'Mixed' ELSE 'Promo Driven' END AS demand_type
+  CASE WHEN (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)) < 0.4 THEN 'Organic Demand'
+       WHEN (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)) < 0.65 THEN 'Mixed' ELSE 'Promo Driven' END AS demand_type
 FROM cf GROUP BY country HAVING count(*) >= 10"""
 
 COUNTRY_OPPORTUNITY_SQL = _COUNTRY_CTE + f""",
 g AS (
-  SELECT country, count(*) AS customers, {_up('avg(monetary)', 0)} AS avg_revenue_per_customer,
-    {_up('avg(dependency_score)', 3)} AS avg_dependency, {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE)', 0)} AS total_revenue,
-    {_up('avg(monetary) * (1 - avg(dependency_score))', 0)} AS opportunity_score
+  SELECT country, count(*) AS customers, {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 0)} AS avg_revenue_per_customer,
+    {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_dependency, {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE)', 0)} AS total_revenue,
+    {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary)) * (1 - (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)))', 0)} AS opportunity_score
   FROM cf GROUP BY country HAVING count(*) >= 5
 )
 SELECT * FROM g ORDER BY opportunity_score DESC, country ASC NULLS LAST LIMIT 15"""
@@ -106,15 +106,15 @@ SELECT country, segment, count(*) AS customers, CAST(sum(CAST(monetary AS DECIMA
 FROM cf GROUP BY country, segment"""
 
 PROMO_SUNSET_CANDIDATES_SQL = F + f"""
-SELECT segment, value_tier, count(*) AS customers, {_up('avg(dependency_score)', 3)} AS avg_dependency,
-  {_up('avg(monetary)', 2)} AS avg_revenue, {_up('avg(frequency)', 1)} AS avg_frequency,
+SELECT segment, value_tier, count(*) AS customers, {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_dependency,
+  {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 2)} AS avg_revenue, {_up('avg(frequency)', 1)} AS avg_frequency,
   {_up('avg(recency)', 0)} AS avg_recency,
-  {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) * avg(dependency_score)', 0)} AS at_risk_revenue,
-  CASE WHEN avg(dependency_score) > 0.7 AND avg(frequency) < 5
+  {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) * (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 0)} AS at_risk_revenue,
+  CASE WHEN (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)) > 0.7 AND avg(frequency) < 5
          THEN '🔴 Phase Out Promos — Low loyalty signal'
-       WHEN avg(dependency_score) > 0.5 AND avg(monetary) > 500
+       WHEN (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)) > 0.5 AND (CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary)) > 500
          THEN '🟡 Reduce Gradually — High value, test sensitivity'
-       WHEN avg(dependency_score) < 0.4 THEN '🟢 Maintain — Organically loyal'
+       WHEN (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)) < 0.4 THEN '🟢 Maintain — Organically loyal'
        ELSE '⚪ Monitor — Insufficient signal' END AS promo_action
 FROM features GROUP BY segment, value_tier"""
 
@@ -126,18 +126,18 @@ ph AS (
                  ELSE 'No change — Organic' END AS rollout_phase
   FROM features
 )
-SELECT rollout_phase, count(*) AS customers, {_up('avg(monetary)', 0)} AS avg_revenue,
-  {_up('avg(dependency_score)', 3)} AS avg_dependency,
-  {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) * avg(dependency_score)', 0)} AS projected_risk_revenue
+SELECT rollout_phase, count(*) AS customers, {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 0)} AS avg_revenue,
+  {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_dependency,
+  {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) * (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 0)} AS projected_risk_revenue
 FROM ph GROUP BY rollout_phase"""
 
 IDEAL_CUSTOMER_PROFILE_SQL = F + f""",
 t AS (SELECT *, ntile(10) OVER (ORDER BY rfm_total DESC, customer_id) AS tile FROM features),
 grp AS (SELECT 'Top 10%' AS customer_group, 1 AS top UNION ALL SELECT 'Remaining 90%', 0)
 SELECT g.customer_group, count(t.customer_id) AS n, {_up('avg(t.recency)', 0)} AS avg_recency_days,
-  {_up('avg(t.frequency)', 1)} AS avg_orders, {_up('avg(t.monetary)', 0)} AS avg_revenue,
+  {_up('avg(t.frequency)', 1)} AS avg_orders, {_up('(CAST(sum(CAST(t.monetary AS DECIMAL(38,12))) AS DOUBLE) / count(t.monetary))', 0)} AS avg_revenue,
   {_up('avg(t.tenure_days / 30)', 1)} AS avg_tenure_months,
-  {_up('avg(t.dependency_score)', 3)} AS avg_promo_dependency,
+  {_up('(CAST(sum(CAST(t.dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(t.dependency_score))', 3)} AS avg_promo_dependency,
   {_up('100 * avg(t.return_rate)', 1)} AS return_rate_pct,
   {_up('100 * avg(t.satisfaction_flag)', 0)} AS pct_satisfied,
   max(t.recency) AS max_recency_cutoff, min(t.frequency) AS min_frequency_cutoff,
@@ -147,9 +147,9 @@ GROUP BY g.customer_group"""
 
 SEGMENT_PRIORITIES_SQL = F + f"""
 SELECT f.segment, count(*) AS customers, {_up('min(monetary)', 0)} AS min_revenue,
-  {_up('avg(monetary)', 0)} AS avg_revenue, {_up('max(monetary)', 0)} AS max_revenue,
+  {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 0)} AS avg_revenue, {_up('max(monetary)', 0)} AS max_revenue,
   {_up('avg(recency)', 0)} AS avg_recency, {_up('avg(frequency)', 1)} AS avg_frequency,
-  {_up('avg(dependency_score)', 3)} AS avg_dependency,
+  {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_dependency,
   {_up('avg(tenure_days / 365)', 1)} AS avg_tenure_years,
   {_up('100 * avg(return_rate)', 1)} AS return_rate_pct,
   any_value(p.retention_priority) AS retention_priority
@@ -157,9 +157,9 @@ FROM features f LEFT JOIN segment_playbook p USING (segment) GROUP BY f.segment"
 
 KPI_DASHBOARD_SQL = F + f"""
 SELECT count(*) AS total_customers, {_up('CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE)', 0)} AS total_revenue,
-  {_up('avg(monetary)', 2)} AS avg_customer_revenue, {_up('avg(avg_order_val)', 2)} AS avg_order_value,
+  {_up('(CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) / count(monetary))', 2)} AS avg_customer_revenue, {_up('(CAST(sum(CAST(avg_order_val AS DECIMAL(38,12))) AS DOUBLE) / count(avg_order_val))', 2)} AS avg_order_value,
   {_up('avg(frequency)', 1)} AS avg_order_frequency, {_up('avg(recency)', 0)} AS avg_recency_days,
-  {_up('avg(dependency_score)', 3)} AS avg_promo_dependency,
+  {_up('(CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score))', 3)} AS avg_promo_dependency,
   {_up('100 * avg(return_rate)', 1)} AS avg_return_rate_pct,
   {_up('100 * avg(satisfaction_flag)', 1)} AS pct_satisfied_customers,
   CAST(sum(loyal_defa) AS BIGINT) AS loyal_customers_defa,
@@ -186,7 +186,7 @@ SELECT customer_id, recency, {_up('monetary', 0)} AS revenue,
 FROM features WHERE segment = 'Lost'"""
 
 FEATURE_SUMMARY_SQL = F + """
-SELECT count(*) AS customers, avg(dependency_score) AS avg_dependency, avg(return_rate) AS avg_return_rate,
+SELECT count(*) AS customers, (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)) AS avg_dependency, avg(return_rate) AS avg_return_rate,
   100 * avg(satisfaction_flag) AS pct_satisfied,
   count(*) FILTER (WHERE loyal_defa = 1) AS loyal_defa_count,
   count(*) FILTER (WHERE loyal_defb = 1) AS loyal_defb_count,
@@ -203,7 +203,7 @@ GROUP BY p.segment, p.display_order"""
 
 HEADLINE_KPIS_SQL = F + """
 SELECT count(*) AS total_customers, count(DISTINCT segment) AS distinct_segments,
-  CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) AS total_revenue, avg(avg_order_val) AS avg_order_value,
+  CAST(sum(CAST(monetary AS DECIMAL(38,12))) AS DOUBLE) AS total_revenue, (CAST(sum(CAST(avg_order_val AS DECIMAL(38,12))) AS DOUBLE) / count(avg_order_val)) AS avg_order_value,
   count(*) FILTER (WHERE segment = 'Champions') AS champions
 FROM features"""
 
@@ -295,7 +295,7 @@ b AS (
 grid AS (SELECT r.*, CAST(i AS INTEGER) AS bin FROM r, range(0, 30) t(i))
 SELECT g.value_tier, g.bin, g.lo + g.bin * (g.hi - g.lo) / 30.0 AS bin_lo,
   g.lo + (g.bin + 1) * (g.hi - g.lo) / 30.0 AS bin_hi, count(b.bin) AS customers,
-  (SELECT avg(dependency_score) FROM features) AS mean_dependency
+  (SELECT (CAST(sum(CAST(dependency_score AS DECIMAL(38,12))) AS DOUBLE) / count(dependency_score)) FROM features) AS mean_dependency
 FROM grid g LEFT JOIN b ON b.value_tier = g.value_tier AND b.bin = g.bin
 GROUP BY g.value_tier, g.bin, g.lo, g.hi"""
 
