@@ -62,7 +62,9 @@ def classify_lines(lines: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataF
 def clean_lines(lines: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Kept lines with ``is_return``, ``revenue`` and ``kind`` ('sale' or 'return')."""
     status = line_status(cfg)
-    kept = lines.withColumn("kind", status).filter(F.col("kind").isin("sale", "return"))
+    # Anonymous lines are never kept; the plain null test reaches the Parquet scan.
+    kept = (lines.filter(F.col("customer_id").isNotNull())
+            .withColumn("kind", status).filter(F.col("kind").isin("sale", "return")))
     return kept.select(
         *[F.col(c) for c in lines.columns],
         is_return(cfg).alias("is_return"),
