@@ -10,12 +10,14 @@ changed input file gets a fresh one.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, ModelConfig
+from ..functions import numeric, ordering
 from ..operators import cleaning, features, profile, scoring
 from ..sources.schemas import FEATURES_SCHEMA
 from ..sources.store import TableStore, store_for
@@ -25,6 +27,12 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _code_signature() -> str:
+    """Hash of the code that defines the feature table, so a code change rebuilds it."""
+    text = "".join(inspect.getsource(m) for m in (cleaning, features, scoring, ordering, numeric))
+    return hashlib.sha1(text.encode()).hexdigest()
+
+
 def _file_signature(spark: SparkSession, path: str) -> list:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -77,6 +85,7 @@ class RunContext:
     def fingerprint(self, *names: str) -> str:
         sig = {n: _file_signature(self.spark, input_path(self.data_dir, n)) for n in names}
         sig["config"] = json.dumps(asdict(self.cfg), default=str, sort_keys=True)
+        sig["code"] = _code_signature()
         return hashlib.sha1(json.dumps(sig, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
     def compute_features(self, lines: DataFrame | None = None) -> tuple[DataFrame, str | None]:
@@ -104,3 +113,10 @@ class RunContext:
 
     def profile(self) -> DataFrame:
         return profile.segment_profile(self.features())
+
+    def features_tag(self) -> str:
+        return self.fingerprint("invoice_lines", "segment_rules")
+
+    def stored_features_current(self) -> bool:
+        """Whether the published feature table was built from the current inputs."""
+        return self.store.current_tag("customer_features") == self.features_tag()

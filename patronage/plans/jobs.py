@@ -91,13 +91,13 @@ def customer_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship feature table: written to the store, replacing the previous one."""
     ctx = _ctx(spark, data_dir)
-    return ctx.store.write("customer_features", ctx.features())
+    return ctx.store.write("customer_features", ctx.features(), tag=ctx.features_tag())
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-segment profile, written as the profile table."""
     ctx = _ctx(spark, data_dir)
-    return ctx.store.write("segment_profile", ctx.profile(), partitions=1)
+    return ctx.store.write("segment_profile", ctx.profile(), partitions=1, tag=ctx.features_tag())
 
 
 def retention_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +124,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ctx = _ctx(spark, data_dir)
     feats, _ = ctx.compute_features()
-    feats = ctx.store.write("customer_features", feats)
-    prof = ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1)
+    feats = ctx.store.write("customer_features", feats, tag=ctx.features_tag())
+    prof = ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1,
+                           tag=ctx.features_tag())
     book = ctx.store.write("retention_playbook", playbook.retention_playbook(prof, ctx.playbook),
                            partitions=1)
     counts = [("customer_features", feats.count()), ("segment_profile", prof.count()),
@@ -136,20 +137,22 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_from_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile rebuilt from the stored feature table alone (schema checked)."""
     ctx = _ctx(spark, data_dir)
-    if not ctx.store.exists("customer_features"):
-        ctx.store.write("customer_features", ctx.features())
+    if not ctx.stored_features_current():
+        ctx.store.write("customer_features", ctx.features(), tag=ctx.features_tag())
     feats = ctx.store.read("customer_features", FEATURES_SCHEMA)
-    return ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1)
+    return ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1,
+                           tag=ctx.features_tag())
 
 
 def playbook_from_stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playbook and executive summary rebuilt from the stored profile and features."""
     ctx = _ctx(spark, data_dir)
-    if not ctx.store.exists("customer_features"):
-        ctx.store.write("customer_features", ctx.features())
+    if not ctx.stored_features_current():
+        ctx.store.write("customer_features", ctx.features(), tag=ctx.features_tag())
     feats = ctx.store.read("customer_features", FEATURES_SCHEMA)
-    if not ctx.store.exists("segment_profile"):
-        ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1)
+    if ctx.store.current_tag("segment_profile") != ctx.features_tag():
+        ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1,
+                        tag=ctx.features_tag())
     prof = ctx.store.read("segment_profile", PROFILE_SCHEMA)
     book = ctx.store.write("retention_playbook", playbook.retention_playbook(prof, ctx.playbook),
                            partitions=1)

@@ -64,9 +64,22 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def write(self, name: str, df: DataFrame, partitions: int | None = None) -> DataFrame:
-        """Write ``df`` as the new version of ``name`` and return it read back."""
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def current_tag(self, name: str) -> str | None:
+        """The tag the current version of ``name`` was written with, if any."""
+        path = self.current_path(name)
+        if path is None:
+            return None
+        parts = path.rstrip("/").rsplit("/", 1)[-1].split("-")
+        return parts[2] if len(parts) > 2 else None
+
+    def write(self, name: str, df: DataFrame, partitions: int | None = None,
+              tag: str | None = None) -> DataFrame:
+        """Write ``df`` as the new version of ``name`` and return it read back.
+
+        ``tag`` (letters and digits) is kept in the version name, for example
+        the fingerprint of the inputs the table was built from.
+        """
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
         path = f"{self.table_dir(name)}/{version}"
         out = df if partitions is None else df.coalesce(partitions)
         out.write.mode("errorifexists").parquet(path)
