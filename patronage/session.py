@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Session settings the jobs rely on: UTC so that date arithmetic on zone-less
@@ -32,22 +30,15 @@ def build_session(app_name: str = "patronage", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, making sure Spark uses it.
 
-    The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    SparkContext).  Only a local-mode session without either gets a private
-    folder, since there every task shares one machine.
+    The folder is ``spark.checkpoint.dir``.  Where that is unset, it is a fixed
+    folder in the session's warehouse, which driver and executors share and
+    which stays the same from one session to the next.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return configured or current
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="patronage-checkpoint-")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        folder = f"{warehouse}/_patronage"
         spark.conf.set("spark.checkpoint.dir", folder)
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
