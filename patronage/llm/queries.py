@@ -6,15 +6,74 @@ applies one operator to the whole table and returns its full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import simhash
+from . import chunked_bpe, decontamination, language_id, paragraph_dedup, sequence_files, simhash
+from .tokens import default_tokenizer
 
+END_OF_DOCUMENT = 1
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: a stable fold by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def tokenizer_json(path: str | None = None) -> str:
+    with open(path or default_tokenizer(), encoding="utf-8") as file:
+        return file.read()
+
+
+def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, from a model of the labelled four fifths."""
+    docs = table(spark, data_dir, "documents")
+    model = language_id.train(docs.filter(~_held_out(5, 0)))
+    return language_id.identify(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a 10-word window of a benchmark item."""
+    found = decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items")
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Encode ``docs``, decode the ids again, and return both with their digests."""
+    spec = tokenizer_json()
+    return chunked_bpe.decode(chunked_bpe.encode(docs, spec), spec).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"), "ids")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of the ids and the decoded text of every document."""
+    return token_digests(table(spark, data_dir, "documents")).drop("ids")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as training sequences, read the files back and sum up each document."""
+    folder = sequence_files.new_folder(spark)
+    manifest = sequence_files.write_sequences(
+        table(spark, data_dir, "documents"), folder, tokenizer_json(), END_OF_DOCUMENT)
+    return sequence_files.read_documents(spark, folder, manifest).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs of 40 words or more that recur across documents, and which copy stays."""
+    return paragraph_dedup.repeated_paragraphs(table(spark, data_dir, "documents"))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of 3-word shingles at most two bits apart."""
-    return simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle_words=3)
+    return simhash.simhash_groups(table(spark, data_dir, "documents"), shingle_words=3)
