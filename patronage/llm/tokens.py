@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# Words whose ids a worker remembers; at some 200 bytes each this bounds its memory.
-KNOWN_WORDS = 400_000
+# Words that a worker remembers before it starts to forget those not met lately.
+KNOWN_WORDS = 120_000
+_LAST_MARK = re.compile(rb"(?<=[a-z])(?=[.,](?:\s|$))")
 
 
 def default_tokenizer() -> str:
@@ -19,8 +22,10 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
-    Such a tokenizer gives a text the ids of its words in turn, so each word
-    is encoded once and then looked up.  Ids are little-endian unsigned 32-bit.
+    Such a tokenizer gives a text the ids of its words in turn, so a word is
+    encoded when it is new and then looked up.  If the tokenizer also ignores
+    case and splits off punctuation, words are looked up without either.  Ids
+    are little-endian unsigned 32-bit.
     """
 
     def __init__(self, spec: str):
@@ -29,22 +34,45 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
-        apart, together = self._library(["a", "b"]), self._library(["a b"])
-        if b"".join(apart) != together[0]:
+        self.earlier: dict[bytes, bytes] = {}
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = self._library(["a", "b", "a b", "ab", ".", "AB."])
+        if probe[0] + probe[1] != probe[2]:
             raise ValueError("this tokenizer encodes a word differently after white space")
+        self.folds = probe[3] + probe[4] == probe[5]
+        self.plain = self.folds and self._model("ab") == probe[3]
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _model(self, word: str) -> bytes:
+        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+
+    def _new(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """Each word with its ids; lower-case ASCII words go straight to the BPE model."""
+        plain = {w for w in words if self.plain and w.isalpha() and w.islower()}  # bytes: ASCII letters only
+        others = [w for w in words if w not in plain]
+        found = [(w, self._model(w.decode())) for w in plain]
+        return found + list(zip(others, self._library([w.decode("utf-8", "replace") for w in others])))
+
+    def _words(self, text: bytes) -> list[bytes]:
+        folded = text.lower()
+        if not self.folds or any(token in folded for token in self.special):
+            return text.split()
+        return _LAST_MARK.sub(b" ", folded).split()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed; all of its words count."""
-        split = [text.split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set().union(*split))
-        self.known.update(zip(new, self._library([w.decode("utf-8", "replace") for w in new])))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [self._words(text) for text in texts]
+        new = set().union(*split) - self.known.keys()
+        seen = new & self.earlier.keys()
+        self.known.update((w, self.earlier[w]) for w in seen)
+        self.known.update(self._new(list(new - seen)))
+        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.earlier = {}, self.known
+        return packed
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """Texts as the library decodes them, special tokens included."""
