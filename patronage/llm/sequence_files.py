@@ -1,8 +1,8 @@
 """Token ids in Arrow files of equal-length sequences, for training jobs.
 
 Each shard is an Arrow file whose record batches hold fixed-size lists: the ids
-of a sequence and a mask that is 0 where the shard's last sequence is padded.  A
-reader maps the file into memory and takes any sequence without copying it.
+of a sequence, in 16 bits if the vocabulary fits, and a mask that is false where
+the shard's last sequence is padded.  A reader maps the file into memory and takes any sequence without copying it.
 A second small file lists where each document lies.
 """
 
@@ -30,7 +30,7 @@ BATCH_SEQUENCES = 256
 def _batch(ids: np.ndarray, length: int) -> pa.RecordBatch:
     """Up to a batch of sequences from consecutive ids, the last one padded with 0."""
     padded = -len(ids) % length
-    mask = np.concatenate([np.ones(len(ids), np.uint8), np.zeros(padded, np.uint8)])
+    mask = np.arange(len(ids) + padded) < len(ids)
     ids = np.concatenate([ids, np.zeros(padded, ids.dtype)])
     return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask)],
                                       names=["input_ids", "mask"])
@@ -56,7 +56,9 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str, end_id: i
     in all earlier shards.  A task that runs again replaces its own shard.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    schema = _batch(np.zeros(0, np.uint32), length).schema
+    vocabulary = encoder_for(tokenizer_json).tokenizer.get_vocab_size()
+    kind = np.uint16 if max(vocabulary, end_id + 1) <= 1 << 16 else np.uint32
+    schema = _batch(np.zeros(0, kind), length).schema
     target, root = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
     target.create_dir(root, recursive=True)
 
@@ -74,10 +76,10 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str, end_id: i
                 rest += b"".join(packed)
                 full = len(rest) - len(rest) % size
                 for k in range(0, full, size):
-                    yield _batch(np.frombuffer(rest[k:k + size], np.uint32), length)
+                    yield _batch(np.frombuffer(rest[k:k + size], np.uint32).astype(kind), length)
                 rest = rest[full:]
             if rest:
-                yield _batch(np.frombuffer(rest, np.uint32), length)
+                yield _batch(np.frombuffer(rest, np.uint32).astype(kind), length)
         _write(where, f"{path}/{shard}.arrow", schema, sequences())
         if lengths:
             n = np.array(lengths, np.int64)
@@ -115,11 +117,11 @@ def read_documents(spark: SparkSession, folder: str, manifest: DataFrame, id_typ
                 have = first + len(held)
                 while have < last:
                     columns = reader.get_batch(number)
-                    ids, mask = (columns.column(k).flatten().to_numpy() for k in (0, 1))
-                    pieces.append(ids[:int(mask.sum())])
+                    ids, mask = (columns.column(k).flatten() for k in (0, 1))
+                    pieces.append(ids.to_numpy()[:mask.true_count])
                     have, number = have + len(pieces[-1]), number + 1
                 held, first = np.concatenate(pieces), int(starts[0])
-                packed = [held[s - first:s - first + n].tobytes() for s, n in zip(starts.tolist(), sizes.tolist())]
+                packed = [held[s - first:s - first + n].astype("<u4").tobytes() for s, n in zip(starts.tolist(), sizes.tolist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(starts + base), pa.array(packed, pa.binary())],
                                                  names=["id", "start", "ids"])
     shards = max(1, manifest.count())

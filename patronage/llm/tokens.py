@@ -6,11 +6,10 @@ import os
 import re
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Words that a worker remembers before it starts to forget those not met lately.
-KNOWN_WORDS = 120_000
+KNOWN_WORDS = 200_000
 _LAST_MARK = re.compile(rb"(?<=[a-z])(?=[.,](?:\s|$))")
 
 
@@ -19,42 +18,43 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts with a tokenizer that never joins text across white space.
 
     Such a tokenizer gives a text the ids of its words in turn, so a word is
-    encoded when it is new and then looked up.  If the tokenizer also ignores
-    case and splits off punctuation, words are looked up without either.  Ids
-    are little-endian unsigned 32-bit.
+    encoded when it is new and then looked up here.  If the tokenizer also
+    ignores case and splits off punctuation, words are looked up without
+    either.  Ids are little-endian unsigned 32-bit.
     """
 
     def __init__(self, spec: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        probe = self._library(["a", "b", "a b", "ab", ".", "AB."])
-        if probe[0] + probe[1] != probe[2]:
+        if self._library("a") + self._library("b") != self._library("a b"):
             raise ValueError("this tokenizer encodes a word differently after white space")
-        self.folds = probe[3] + probe[4] == probe[5]
-        self.plain = self.folds and self._model("ab") == probe[3]
+        self.folds = self._library("ab") + self._library(".") == self._library("AB.")
+        self.plain = self.folds and self._model("ab") == self._library("ab")
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _library(self, text: str) -> bytes:
+        return b"".join(map(self.packed.__getitem__, self.tokenizer.encode(text, add_special_tokens=False).ids))
 
     def _model(self, word: str) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        return b"".join([self.packed[token.id] for token in self.tokenizer.model.tokenize(word)])
 
-    def _new(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
-        """Each word with its ids; lower-case ASCII words go straight to the BPE model."""
-        plain = {w for w in words if self.plain and w.isalpha() and w.islower()}  # bytes: ASCII letters only
-        others = [w for w in words if w not in plain]
-        found = [(w, self._model(w.decode())) for w in plain]
-        return found + list(zip(others, self._library([w.decode("utf-8", "replace") for w in others])))
+    def __missing__(self, word: bytes) -> bytes:
+        """Encode a new word; one of lower-case ASCII letters goes straight to the BPE model."""
+        ids = self.earlier.get(word)
+        if ids is None:
+            plain = self.plain and word.isalpha() and word.islower()
+            ids = self._model(word.decode()) if plain else self._library(word.decode("utf-8", "replace"))
+        self[word] = ids
+        return ids
 
     def _words(self, text: bytes) -> list[bytes]:
         folded = text.lower()
@@ -64,14 +64,10 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed; all of its words count."""
-        split = [self._words(text) for text in texts]
-        new = set().union(*split) - self.known.keys()
-        seen = new & self.earlier.keys()
-        self.known.update((w, self.earlier[w]) for w in seen)
-        self.known.update(self._new(list(new - seen)))
-        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.earlier = {}, self.known
+        packed = [b"".join(map(self.__getitem__, self._words(text))) for text in texts]
+        if len(self) > KNOWN_WORDS:
+            self.earlier = dict(self)
+            self.clear()
         return packed
 
     def decode(self, ids: list[list[int]]) -> list[str]:

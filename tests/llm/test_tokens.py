@@ -68,7 +68,7 @@ def test_sequence_files_round_trip(spark, docs_of, spec, tmp_path, length):
     assert [r.start for r in rows] == np.cumsum([0, *(len(r.ids) // 4 for r in rows)])[:-1].tolist()
     with pa.memory_map(str(tmp_path / f"{manifest.first().shard}.arrow")) as source:
         batch = pa.ipc.open_file(source).get_batch(0)
-        assert batch.schema.field("input_ids").type == pa.list_(pa.uint32(), length)
+        assert batch.schema.field("input_ids").type == pa.list_(pa.uint16(), length)
         assert batch.column(0)[0].as_py() == stream[:length]
 
 
