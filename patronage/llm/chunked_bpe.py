@@ -78,12 +78,14 @@ def _filter_of(shared: DataFrame) -> bytes:
     return bitmap.tobytes()
 
 
-def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text",
+           decoded: bool = False) -> DataFrame:
     """(id, ids): each whole text as the tokenizer encodes it, without added special tokens.
 
     ``tokenizer_json`` is the content of a tokenizer file whose pre-tokenizer
     splits at white space.  ids packs unsigned 32-bit little-endian numbers.
-    Null and empty texts have no ids; repeated rows and null ids are kept.
+    Null and empty texts have no ids; repeated rows and null ids are kept.  With
+    ``decoded``, a column text holds what the ids decode to, as decode() gives it.
     """
     spark = docs.sparkSession
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
@@ -97,19 +99,21 @@ def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text
         slot = low & FILTER_BITS - 1
         return bool(bitmap.value[slot >> 3] >> (slot & 7) & 1)
 
+    def result(ids: pa.Array, packed: list[bytes]) -> pa.RecordBatch:
+        texts = [pa.array(_decoded(spec.value, packed), pa.string())] if decoded else []
+        return pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary()), *texts],
+                                          names=["id", "ids", *["text"] * decoded])
+
     def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents without a shared chunk."""
         encoder = encoder_for(spec.value)
         for part in slices(batches):
             texts = utf8(part.column(2))
             own = [k for k, t in enumerate(texts) if not any(is_shared(x[3]) for x in _chunks(t))]
-            yield pa.RecordBatch.from_arrays([
-                part.column(1).take(pa.array(own, pa.int64())),
-                pa.array(encoder.encode([texts[k] for k in own]), pa.binary())], names=["id", "ids"])
+            yield result(part.column(1).take(pa.array(own, pa.int64())), encoder.encode([texts[k] for k in own]))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The other documents in pieces: ids, or a reference to a chunk with its fragments' ids."""
-        encoder = encoder_for(spec.value)
+        """The other documents in pieces: own text, then a shared chunk and the fragments at its ends."""
         for part in slices(batches):
             where, places, highs, lows, plain, heads, tails = [], [], [], [], [], [], []
             for row, text in enumerate(utf8(part.column(2))):
@@ -138,7 +142,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([
                 part.column(0).take(at), part.column(1).take(at), pa.array(places, pa.int32()),
                 *(pa.array(signed(np.array(x, np.uint64))) for x in (highs, lows)),
-                *(pa.array(encoder.encode(x), pa.binary()) for x in (plain, heads, tails))],
+                *(pa.array(x, pa.binary()) for x in (plain, heads, tails))],
                 names=["row", "id", "place", "high", "low", "before", "head", "tail"])
 
     def chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,18 +159,21 @@ def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text
                 encoder.encode(part.column(2).to_pylist()), pa.binary())], names=["high", "low", "ids"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(spec.value)
         for part in slices(batches):
             whole = []
             for parts in part.column(1).to_pylist():
                 out = []
                 for x in parts:
+                    before, head, tail = encoder.encode([x["before"], x["head"], x["tail"]])
                     chunk = x["ids"] or b""
-                    if not (chunk.startswith(x["head"]) and chunk.endswith(x["tail"])):
+                    if not (chunk.startswith(head) and chunk.endswith(tail)):
                         raise ValueError("a chunk's ids don't agree with those of the words at its ends")
-                    out += [x["before"], chunk[len(x["head"]):len(chunk) - len(x["tail"])]]
+                    out += [before, chunk[len(head):len(chunk) - len(tail)]]
                 whole.append(b"".join(out))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(whole, pa.binary())], names=["id", "ids"])
+            yield result(part.column(0), whole)
 
+    schema = f"id {kind}, ids binary" + ", text string" * decoded
     encoded = (rows.mapInArrow(chunk_texts, "high bigint, low bigint, chunk binary")
                .groupBy("high", "low").agg(F.first("chunk").alias("chunk"))
                .mapInArrow(encode_chunks, "high bigint, low bigint, ids binary"))
@@ -175,8 +182,12 @@ def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text
     whole = (mixed.join(encoded, ["high", "low"], "left").groupBy("row")
              .agg(F.first("id").alias("id"), F.array_sort(F.collect_list(
                  F.struct("place", "before", "head", "tail", "ids"))).alias("parts"))
-             .select("id", "parts").mapInArrow(assemble, f"id {kind}, ids binary"))
-    return rows.mapInArrow(in_place, f"id {kind}, ids binary").unionAll(whole).withColumnRenamed("id", id_column)
+             .select("id", "parts").mapInArrow(assemble, schema))
+    return rows.mapInArrow(in_place, schema).unionAll(whole).withColumnRenamed("id", id_column)
+
+
+def _decoded(spec: str, packed: list[bytes]) -> list[str]:
+    return encoder_for(spec).decode([np.frombuffer(x, "<u4").tolist() for x in packed])
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, id_column: str = "doc_id") -> DataFrame:
@@ -184,10 +195,9 @@ def decode(encoded: DataFrame, tokenizer_json: str, id_column: str = "doc_id") -
     spec = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(spec.value)
         for part in slices(batches):
-            ids = [np.frombuffer(x, "<u4").tolist() for x in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(encoder.decode(ids), pa.string())],
+            texts = _decoded(spec.value, part.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                              names=[id_column, "ids", "text"])
     kind = encoded.schema[id_column].dataType.simpleString()
     return encoded.select(id_column, "ids").mapInArrow(compute, f"`{id_column}` {kind}, ids binary, text string")

@@ -47,9 +47,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    """Encode ``docs``, decode the ids again, and return both with their digests."""
-    spec = tokenizer_json()
-    return chunked_bpe.decode(chunked_bpe.encode(docs, spec), spec).select(
+    """Encode ``docs``, decode the ids again, and return the ids and both digests."""
+    return chunked_bpe.encode(docs, tokenizer_json(), decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"), "ids")
 

@@ -9,7 +9,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Words that a worker remembers before it starts to forget those not met lately.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 150_000
 _LAST_MARK = re.compile(rb"(?<=[a-z])(?=[.,](?:\s|$))")
 
 

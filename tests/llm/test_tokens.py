@@ -26,11 +26,12 @@ def _texts():
             "<|endoftext|>end<|startoftext|> <|ENDOFTEXT|>", "I'll've it's", "� \U0001f600‍\U0001f600", passages[0]]
 
 
-def test_encoding_with_shared_chunks_equals_the_library(docs_of, spec, monkeypatch):
+@pytest.mark.parametrize("at_once", [True, False])
+def test_encoding_with_shared_chunks_equals_the_library(docs_of, spec, at_once):
     texts = _texts()
     library = Tokenizer.from_str(spec)
-    encoded = chunked_bpe.encode(docs_of(list(enumerate(texts))), spec)
-    got = {r.doc_id: r for r in chunked_bpe.decode(encoded, spec).collect()}
+    encoded = chunked_bpe.encode(docs_of(list(enumerate(texts))), spec, decoded=at_once)
+    got = {r.doc_id: r for r in (encoded if at_once else chunked_bpe.decode(encoded, spec)).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
