@@ -25,7 +25,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                        F.split(F.lower(text_column), r"[ \t-\r]+").alias("words"))
-    hashed = rows.select("row", "id", F.transform(F.filter("words", lambda w: w != ""), F.xxhash64).alias("words"))
+    hashed = rows.select("row", "id", F.transform(F.filter("words", lambda w: w != ""), lambda w: F.xxhash64(w)).alias("words"))
     words = hashed.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("seen"))
     pairs = hashed.filter("size(words) > 1").selectExpr("row", """inline(zip_with(
         slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), (v, w) -> struct(v as before, w as word)))""")

@@ -2,9 +2,9 @@
 
 Exact copies of a paragraph collapse to one content first.  Contents that share
 a band are joined to two pivots of that band instead of to one another, so a
-band with very many near copies costs in proportion to its size.  Afterwards
-the members left outside the band's largest cluster are compared with every
-member of another cluster, so no link that the band holds is lost.
+band with very many near copies costs in proportion to its size.  Where a band
+still holds several clusters, their members are compared with one another if
+their rarest shingles allow the similarity, so no link that the band holds is lost.
 """
 
 from __future__ import annotations
@@ -94,12 +94,15 @@ def _texts(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.select("text").mapInArrow(compute, "content bigint, words binary")
 
 
+def _shingles(text: bytes) -> set[tuple[bytes, ...]]:
+    words = text.split()
+    return set(zip(*(words[k:] for k in range(SHINGLE_WORDS)))) or {tuple(words)}
+
+
 def jaccard(a: bytes, b: bytes) -> float:
     """Exact Jaccard similarity of the word shingles of two normalised paragraphs."""
-    sets = []
-    for words in (a.split(), b.split()):
-        sets.append(set(zip(*(words[k:] for k in range(SHINGLE_WORDS)))) or {tuple(words)})
-    return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+    one, two = _shingles(a), _shingles(b)
+    return len(one & two) / len(one | two)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -128,17 +131,43 @@ def _links(paragraphs: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
     links = saved(_verified(to_pivots, texts))
 
     clusters = connected_components(links).withColumnRenamed("node", "content")
-    placed = saved(members.select("band", "content").join(clusters, "content", "left").withColumn(
-        "component", F.coalesce("component", "content")))
-    largest = (placed.groupBy("band", "component").count().groupBy("band")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-               .filter("n > 1"))
-    outside = placed.join(largest, "band").filter("component <> main").selectExpr(
-        "band", "content as a", "component as component_a")
-    open_pairs = (outside.join(placed.withColumnRenamed("content", "b"), "band").filter("component_a <> component")
-                  .selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-                  .join(to_pivots, ["a", "b"], "left_anti"))
-    return links.unionAll(_verified(open_pairs, texts))
+    placed = members.select("band", "content").join(clusters, "content", "left").withColumn(
+        "component", F.coalesce("component", "content"))
+    divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        "low < high").select("band")
+    open_contents = placed.join(divided, "band").select("content", "component").distinct()
+    return links.unionAll(_verified(_possible_pairs(texts.join(open_contents, "content")), texts))
+
+
+def _possible_pairs(contents: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that can still reach the similarity.
+
+    Shingles are ordered from the rarest.  The first one that two similar
+    paragraphs share comes so early in both that enough shingles follow it.
+    """
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = [[xxhash.xxh64_intdigest(b" ".join(x)) for x in _shingles(w)] for w in part.column(2).to_pylist()]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays([
+                part.column(0).take(owner), part.column(1).take(owner),
+                pa.array(signed(np.array([h for x in found for h in x], np.uint64)))],
+                names=["content", "component", "shingle"])
+    rows = contents.select("content", "component", "words").mapInArrow(
+        compute, "content bigint, component bigint, shingle bigint")
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("spread"))
+    ordered = rows.join(spread, "shingle").groupBy("content", "component").agg(
+        F.array_sort(F.collect_list(F.struct("spread", "shingle"))).alias("shingles"))
+    early = saved(ordered.selectExpr(
+        "content", "component", "size(shingles) as n",
+        f"posexplode(slice(shingles, 1, size(shingles) - int(ceil({SIMILARITY} * size(shingles) - 1e-9)) + 1)) as (place, x)")
+        .filter("x.spread > 1").selectExpr("content", "component", "n", "place", "x.shingle as shingle"))
+    one, two = early.alias("one"), early.alias("two")
+    needed = SIMILARITY / (1 + SIMILARITY)
+    return one.join(two, F.expr(f"""one.shingle = two.shingle and one.content < two.content
+        and one.component <> two.component
+        and least(one.n - one.place, two.n - two.place) >= {needed} * (one.n + two.n) - 1e-6""")).selectExpr(
+        "one.content as a", "two.content as b").distinct()
 
 
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
