@@ -59,28 +59,33 @@ CHURN_INPUTS = ["log_recency", "log_frequency", "log_monetary", "log_tenure", "r
                 "dependency_score", "log_items"]
 
 
-def churn_propensity(clean: DataFrame, cutoff: dt.datetime, horizon_days: int = 180,
+def _churn_inputs(frame: DataFrame) -> DataFrame:
+    return frame.withColumns({
+        "log_recency": F.log1p("recency"), "log_frequency": F.log1p("frequency"),
+        "log_monetary": F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))),
+        "log_tenure": F.log1p("tenure_days"), "log_items": F.log1p("n_items")})
+
+
+def churn_propensity(clean: DataFrame, cutoff: dt.datetime, label_days: int = 92,
                      base_builder=None) -> DataFrame:
-    """Score each pre-cutoff customer's chance of no sale in the horizon after it.
+    """Score each pre-cutoff customer's chance of making no further purchase.
 
-    Features come only from lines dated before the cutoff; the label (no sale
-    line from the cutoff to cutoff + horizon) trains a logistic regression,
-    whose probability is the score.
+    Only lines dated before the cutoff are read.  The model learns from an
+    earlier point, ``label_days`` before the cutoff: behaviour up to there
+    against who bought nothing from there to the cutoff.  It then scores the
+    behaviour up to the cutoff itself.
     """
     build = base_builder or customer_base
-    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    end = F.lit((cutoff + dt.timedelta(days=horizon_days)).isoformat(sep=" ")).cast("timestamp_ntz")
-    base, _ = build(clean.filter(F.col("invoice_date") < cut))
-    after = clean.filter((F.col("kind") == "sale") & (F.col("invoice_date") >= cut)
-                         & (F.col("invoice_date") < end))
-    frame = churn_training_frame(base, after).select(
-        "customer_id", "churned",
-        F.log1p("recency").alias("log_recency"), F.log1p("frequency").alias("log_frequency"),
-        F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("log_monetary"),
-        F.log1p("tenure_days").alias("log_tenure"), "return_rate", "dependency_score",
-        F.log1p("n_items").alias("log_items"))
-    data = _scaled(frame, CHURN_INPUTS)
+    at = lambda time: F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+    known = clean.filter(F.col("invoice_date") < at(cutoff))
+    earlier = at(cutoff - dt.timedelta(days=label_days))
+    past, _ = build(known.filter(F.col("invoice_date") < earlier))
+    later_sales = known.filter((F.col("kind") == "sale") & (F.col("invoice_date") >= earlier))
+    now, _ = build(known)
+    assembler = VectorAssembler(inputCols=CHURN_INPUTS, outputCol="_raw")
+    training = assembler.transform(_churn_inputs(churn_training_frame(past, later_sales)))
+    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(training)
     model = LogisticRegression(featuresCol="features", labelCol="churned", regParam=0.01,
-                               maxIter=100).fit(data)
-    return model.transform(data).select(
+                               maxIter=100).fit(scaler.transform(training))
+    return model.transform(scaler.transform(assembler.transform(_churn_inputs(now)))).select(
         "customer_id", vector_to_array("probability")[1].alias("churn_score"))

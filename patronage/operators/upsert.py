@@ -1,13 +1,14 @@
 """Per-customer purchase totals kept current by merging batches of new lines.
 
-Each batch (a load day, or a stream's micro-batch) is reduced to invoice-level
-partial totals and appended to a log partitioned by batch key.  A batch whose
-key is already in the log is skipped, so merging it again changes nothing,
-and a run stopped part way resumes with the first batch not yet logged.  The
-per-customer table is then rebuilt from the whole log and stored as a new
-version of the table by customer_id: invoices split across batches are
-grouped first, so each counts once, and sums are exact decimals, so the
-table equals a recomputation over all lines.
+A batch is a load day or a stream's micro-batch.  Each commit adds a version
+to a log: invoice-level partial totals of its batches, and a list of those
+batches with their line counts.  A version counts only once its marker is
+written, so a commit cut short leaves nothing behind that a rerun would trust.
+A batch that has grown is committed again, and its newest version replaces the
+older ones.  The stored customer table remembers the log version it includes;
+only customers of later versions are computed anew and merged into it by
+customer_id.  Invoices split across batches are grouped first, so each counts
+once, and sums are exact decimals, so the table equals a recomputation.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.numeric import EXACT
-from ..sources.store import TableStore, _fs
+from ..sources.store import TableStore
 from .cleaning import clean_lines
 from .features import invoice_totals
 
@@ -31,45 +32,58 @@ RESULT_COLUMNS = ("customer_id", "first_purchase", "last_purchase", "n_orders",
                   "total_qty", "return_qty", "promo_orders")
 
 
+BATCH_SCHEMA = "batch_key string, lines bigint"
+
+
 class CustomerTotalsLog:
-    """Batch-partitioned log of invoice totals and the customer table built from it."""
+    """Log of merged batches and the customer table built from it."""
 
     def __init__(self, spark: SparkSession, store: TableStore, name: str,
                  cfg: ModelConfig = DEFAULT_CONFIG):
         self.spark, self.store, self.name, self.cfg = spark, store, name, cfg
-        self.log_path = f"{store.table_dir(name)}/log"
-
-    def merged_batches(self) -> set[str]:
-        """Batch keys already in the log (committed partition folders)."""
-        base, fs = _fs(self.spark, self.log_path)
-        if not fs.exists(base):
-            return set()
-        prefix = "batch_key="
-        return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(base)
-                if st.isDirectory() and st.getPath().getName().startswith(prefix)}
-
-    def append(self, lines: DataFrame, batch_key) -> None:
-        """Log the invoice totals of ``lines``; ``batch_key`` is a name or a column."""
+        self.log_name = f"{name}/log"
+
+    def _parts(self, part: str, schema: str) -> DataFrame:
+        """One part of every committed version, with the version's name."""
+        paths = [f"{path}/{part}" for path in self.store.committed_paths(self.log_name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema).withColumn("version", F.lit(""))
+        return self.spark.read.schema(schema).parquet(*paths).withColumn(
+            "version", F.regexp_extract(F.col("_metadata.file_path"), r"/(v\d{20}-[^/]*)/", 1))
+
+    def _batches(self) -> DataFrame:
+        """(batch_key, lines, version): the newest version of each batch."""
+        return self._parts("batches", BATCH_SCHEMA).groupBy("batch_key").agg(
+            F.max_by("lines", "version").alias("lines"), F.max("version").alias("version"))
+
+    def merged_batches(self) -> dict[str, int]:
+        """Lines of each merged batch; one entry per load day or micro-batch."""
+        return {r["batch_key"]: r["lines"] for r in self._batches().collect()}
+
+    def append(self, lines: DataFrame, batch_key, counts: dict[str, int]) -> None:
+        """Commit the invoice totals of ``lines``; ``batch_key`` is a name or a column."""
         key = F.lit(batch_key) if isinstance(batch_key, str) else batch_key
         keyed = clean_lines(lines, self.cfg).withColumn("batch_key", key)
         inv = invoice_totals(keyed, self.cfg, extra_keys=("batch_key",))
-        inv.select(*LOG_COLUMNS).write.mode("append").partitionBy("batch_key").parquet(self.log_path)
+        batches = self.spark.createDataFrame(sorted(counts.items()), BATCH_SCHEMA)
+        self.store.write_many(self.log_name, {"invoices": inv.select(*LOG_COLUMNS), "batches": batches})
 
     def merge(self, lines: DataFrame, batch_key: str) -> bool:
         """Merge one batch; False when the batch was merged before."""
         if batch_key in self.merged_batches():
             return False
-        self.append(lines, batch_key)
+        self.append(lines, batch_key, {batch_key: lines.count()})
         return True
 
     def log(self) -> DataFrame:
-        if not self.merged_batches():
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-
-    def compute(self) -> DataFrame:
-        """Customer totals over every logged batch."""
-        per_invoice = self.log().groupBy("customer_id", "invoice").agg(
+        """Invoice totals of the newest version of every batch."""
+        newest = self._batches().select("batch_key", "version")  # one row per batch
+        return self._parts("invoices", LOG_SCHEMA).join(F.broadcast(newest), ["batch_key", "version"])
+
+    def compute(self, touched: DataFrame | None = None) -> DataFrame:
+        """Customer totals over every logged batch, of the ``touched`` customers if given."""
+        log = self.log() if touched is None else self.log().join(touched, "customer_id", "left_semi")
+        per_invoice = log.groupBy("customer_id", "invoice").agg(
             F.sum("sale_lines").alias("sale_lines"), F.sum("sale_revenue").alias("sale_revenue"),
             F.sum("sale_qty").alias("sale_qty"), F.min("first_sale").alias("first_sale"),
             F.max("last_sale").alias("last_sale"), F.max("promo").alias("promo"),
@@ -85,29 +99,32 @@ class CustomerTotalsLog:
         return totals.filter(F.col("n_orders") > 0).select(*RESULT_COLUMNS)
 
     def publish(self) -> DataFrame:
-        """Store the customer table as a new version and return it."""
-        return self.store.write(self.name, self.compute())
-
-
-def load_days(lines: DataFrame) -> list[str]:
-    """Calendar days of ``loaded_at`` in order; one merge batch per day.
-
-    The distinct days are few (one per day of history), so they are listed on
-    the driver to decide which batches are still to be merged.
-    """
-    days = lines.select(F.date_format("loaded_at", "yyyy-MM-dd").alias("d")).distinct()
-    return sorted(r["d"] for r in days.collect() if r["d"] is not None)
+        """Merge customers of new log versions into the stored table and return it."""
+        versions = [path.rstrip("/").rsplit("/", 1)[-1] for path in self.store.committed_paths(self.log_name)]
+        latest = max(versions, default="v0")
+        included = self.store.current_tag(self.name)
+        if included is None:
+            return self.store.write(self.name, self.compute(), tag=latest.replace("-", "_"))
+        if included == latest.replace("-", "_"):
+            return self.store.read(self.name)
+        touched = self._parts("invoices", LOG_SCHEMA).filter(
+            F.col("version") > included.replace("_", "-")).select("customer_id").distinct()
+        merged = self.store.read(self.name).join(touched, "customer_id", "left_anti").unionByName(self.compute(touched))
+        return self.store.write(self.name, merged, tag=latest.replace("-", "_"))
 
 
 def upsert_by_load_day(log: CustomerTotalsLog, lines: DataFrame) -> DataFrame:
-    """Merge every load day not yet merged, then store and return the customer table.
+    """Merge every load day that is new or has grown, then return the stored customer table.
 
-    All pending days are logged by one job, each day its own batch partition;
-    the job commits atomically, so either every pending day is logged or none.
+    Days are compared by their number of lines; all pending days are committed
+    together, so either each of them is merged or none.
     """
-    done = log.merged_batches()
-    pending = [d for d in load_days(lines) if d not in done]
+    day = F.date_format("loaded_at", "yyyy-MM-dd")
+    # One row per load day of history.
+    loaded = {r["day"]: r["count"] for r in lines.groupBy(day.alias("day")).count().collect() if r["day"]}
+    merged = log.merged_batches()
+    pending = {d: n for d, n in loaded.items() if merged.get(d) != n}
     if pending:
-        day = F.date_format("loaded_at", "yyyy-MM-dd")
-        log.append(lines.filter(day.isin(pending)), day)
+        first = F.lit(min(pending)).cast("timestamp_ntz")  # a range that the Parquet reader can skip by
+        log.append(lines.filter((F.col("loaded_at") >= first) & day.isin(list(pending))), day, pending)
     return log.publish()

@@ -116,7 +116,3 @@ class RunContext:
 
     def features_tag(self) -> str:
         return self.fingerprint("invoice_lines", "segment_rules")
-
-    def stored_features_current(self) -> bool:
-        """Whether the published feature table was built from the current inputs."""
-        return self.store.current_tag("customer_features") == self.features_tag()

@@ -20,13 +20,13 @@ from ..operators import (approx, cleaning, cohorts, dashboard, distributions, fe
 from ..sources import invoices
 from ..sources.schemas import FEATURES_SCHEMA, PROFILE_SCHEMA, V_RFM_COLUMNS
 from ..streaming import lines as stream_lines
-from .context import RunContext
+from .context import RunContext, input_path
 
 # Parameters of the reports, at their defaults.
 DASHBOARD_AS_OF = dt.date(2023, 12, 10)
 MIGRATION_CUTOFF = dt.datetime(2023, 6, 1)
 CHURN_CUTOFF = dt.datetime(2023, 6, 1)
-CHURN_HORIZON_DAYS = 180
+CHURN_LABEL_DAYS = 92  # of history before the cutoff that say who stayed away
 SNAPSHOT_MONTHS = (dt.date(2022, 1, 1), dt.date(2023, 12, 1))
 WIDE_PROMO_MONTHS = (7, 8, 9, 10, 11, 12)
 
@@ -123,10 +123,10 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     so a rerun writes the same rows.
     """
     ctx = _ctx(spark, data_dir)
+    tag = ctx.features_tag()  # before the lines are read, so that a later file makes the tables stale
     feats, _ = ctx.compute_features()
-    feats = ctx.store.write("customer_features", feats, tag=ctx.features_tag())
-    prof = ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1,
-                           tag=ctx.features_tag())
+    feats = ctx.store.write("customer_features", feats, tag=tag)
+    prof = ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1, tag=tag)
     book = ctx.store.write("retention_playbook", playbook.retention_playbook(prof, ctx.playbook),
                            partitions=1)
     counts = [("customer_features", feats.count()), ("segment_profile", prof.count()),
@@ -134,25 +134,28 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _stored_features(ctx: RunContext) -> DataFrame:
+    """The published feature table, its schema checked; built only if none is published."""
+    if not ctx.store.exists("customer_features"):
+        ctx.store.write("customer_features", ctx.features(), tag=ctx.features_tag())
+    return ctx.store.read("customer_features", FEATURES_SCHEMA)
+
+
 def profile_from_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile rebuilt from the stored feature table alone (schema checked)."""
     ctx = _ctx(spark, data_dir)
-    if not ctx.stored_features_current():
-        ctx.store.write("customer_features", ctx.features(), tag=ctx.features_tag())
-    feats = ctx.store.read("customer_features", FEATURES_SCHEMA)
+    feats = _stored_features(ctx)
     return ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1,
-                           tag=ctx.features_tag())
+                           tag=ctx.store.current_tag("customer_features"))
 
 
 def playbook_from_stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playbook and executive summary rebuilt from the stored profile and features."""
     ctx = _ctx(spark, data_dir)
-    if not ctx.stored_features_current():
-        ctx.store.write("customer_features", ctx.features(), tag=ctx.features_tag())
-    feats = ctx.store.read("customer_features", FEATURES_SCHEMA)
-    if ctx.store.current_tag("segment_profile") != ctx.features_tag():
+    feats = _stored_features(ctx)
+    if not ctx.store.exists("segment_profile"):
         ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1,
-                        tag=ctx.features_tag())
+                        tag=ctx.store.current_tag("customer_features"))
     prof = ctx.store.read("segment_profile", PROFILE_SCHEMA)
     book = ctx.store.write("retention_playbook", playbook.retention_playbook(prof, ctx.playbook),
                            partitions=1)
@@ -431,7 +434,7 @@ def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return models.churn_propensity(ctx.clean(), CHURN_CUTOFF, CHURN_HORIZON_DAYS)
+    return models.churn_propensity(ctx.clean(), CHURN_CUTOFF, CHURN_LABEL_DAYS)
 
 
 # ---- incremental and streaming --------------------------------------------
@@ -451,7 +454,7 @@ def streaming_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer totals kept current from the line stream, late lines included."""
     ctx = _ctx(spark, data_dir)
     log = upsert.CustomerTotalsLog(spark, ctx.store, "streaming_customer_rfm", ctx.cfg)
-    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    stream = stream_lines.table_stream(spark, input_path(data_dir, "invoice_lines"))
     return stream_lines.customer_totals_stream(stream, log, _stream_root(ctx, "customer_rfm"))
 
 
@@ -459,7 +462,7 @@ def streaming_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed line with its status: kept lines and quarantine, exactly once."""
     ctx = _ctx(spark, data_dir)
     root = _stream_root(ctx, "clean_lines")
-    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    stream = stream_lines.table_stream(spark, input_path(data_dir, "invoice_lines"))
     stream_lines.clean_line_stream(stream, f"{root}/clean", f"{root}/quarantine",
                                    f"{root}/_checkpoints", ctx.cfg)
     schema = cleaning.classify_lines(spark.createDataFrame([], stream_lines.LINE_SCHEMA)).schema
@@ -471,7 +474,7 @@ def streaming_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sale totals from the line stream, revised by late lines."""
     ctx = _ctx(spark, data_dir)
     state = stream_lines.hourly_sales_state(spark, ctx.store)
-    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    stream = stream_lines.table_stream(spark, input_path(data_dir, "invoice_lines"))
     return stream_lines.hourly_sales_stream(stream, state, _stream_root(ctx, "hourly_sales"), ctx.cfg)
 
 
@@ -479,5 +482,5 @@ def streaming_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort activity counts from the line stream, cohorts revised by late lines."""
     ctx = _ctx(spark, data_dir)
     state = stream_lines.cohort_activity_state(spark, ctx.store)
-    stream = stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet")
+    stream = stream_lines.table_stream(spark, input_path(data_dir, "invoice_lines"))
     return stream_lines.cohort_activity_stream(stream, state, _stream_root(ctx, "cohort_activity"))

@@ -13,6 +13,7 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,23 +44,22 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def current_path(self, name: str) -> str | None:
-        """Folder of the newest committed version of ``name``, if any.
+        """Folder of the newest committed version of ``name``, if any."""
+        return next(self.committed_paths(name), None)
 
-        Versions are named by write time, so they are checked newest first and
-        the first committed one wins.
-        """
+    def committed_paths(self, name: str) -> Iterator[str]:
+        """Folders of the committed versions of ``name``, newest first by write time."""
         jvm = self.spark.sparkContext._jvm
         base, fs = _fs(self.spark, self.table_dir(name))
         if not fs.exists(base):
-            return None
+            return
         folders = sorted((st.getPath() for st in fs.listStatus(base)
                           if st.isDirectory() and st.getPath().getName().startswith("v")),
                          key=lambda p: p.getName(), reverse=True)
         for folder in folders:
             if (fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
                     or fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_COMMITTED"))):
-                return folder.toString()
-        return None
+                yield folder.toString()
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None

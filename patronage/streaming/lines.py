@@ -21,6 +21,7 @@ from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.numeric import EXACT
 from ..operators import cleaning, cohorts
 from ..operators.upsert import CustomerTotalsLog
+from ..sources.store import _fs
 from .state import MergeState
 
 LINE_SCHEMA = StructType([
@@ -42,6 +43,22 @@ def line_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Invoice lines of one table as a stream, whether it is a file or a folder of part files.
+
+    Fails if the path holds no Parquet file, rather than streaming nothing.
+    """
+    table, fs = _fs(spark, path)
+    if not fs.exists(table):
+        raise FileNotFoundError(f"{path} does not exist")
+    if not fs.getFileStatus(table).isDirectory():
+        return line_stream(spark, table.getParent().toString(), table.getName())
+    names = (file.getPath().getName() for file in fs.listStatus(table))
+    if not any(name.endswith(".parquet") for name in names):
+        raise FileNotFoundError(f"{path} holds no Parquet file")
+    return line_stream(spark, path)
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -8,10 +8,12 @@ import datetime as dt
 import glob
 import shutil
 
+import pytest
 from compare import diff
-from patronage.operators import cleaning, features
+from patronage.operators import cleaning, features, models
 from patronage.operators.upsert import CustomerTotalsLog, upsert_by_load_day
-from patronage.sources.store import TableStore
+from patronage.plans import jobs
+from patronage.sources.store import SchemaMismatch, TableStore, store_for
 from patronage.streaming import lines as stream_lines
 
 SCHEMA = ("invoice string, stock_code string, description string, quantity bigint, "
@@ -44,7 +46,7 @@ def test_day_batches_equal_recomputation_and_remerge_is_noop(spark, tmp_path):
     assert not log.merge(lines.filter("loaded_at < '2023-11-02'"), "2023-11-01")
     got = upsert_by_load_day(log, lines).collect()
     assert diff(got, _expected(spark)) == []
-    assert log.merged_batches() == {"2023-11-01", "2023-11-02", "2023-11-03"}
+    assert set(log.merged_batches()) == {"2023-11-01", "2023-11-02", "2023-11-03"}
     assert diff(upsert_by_load_day(log, lines).collect(), got) == []
     row = {r["customer_id"]: r for r in got}[7]
     assert row["n_orders"] == 2 and row["return_qty"] == 1
@@ -97,3 +99,49 @@ def test_streams_equal_batch_results(spark, tmp_path):
     by_hour = {r["window_start"].isoformat(): r for r in hourly}
     assert by_hour["2023-11-01T10:00:00"]["sale_lines"] == 2
     assert by_hour["2023-11-01T10:00:00"]["invoices"] == 1
+
+
+def test_a_day_that_grows_is_corrected(spark, tmp_path):
+    lines = spark.createDataFrame(ROWS, SCHEMA)
+    log = CustomerTotalsLog(spark, TableStore(spark, str(tmp_path)), "totals")
+    upsert_by_load_day(log, lines.filter("loaded_at < '2023-11-02 11:00'"))
+    assert diff(upsert_by_load_day(log, lines).collect(), _expected(spark)) == []
+
+
+def test_a_commit_cut_short_is_merged_again(spark, tmp_path):
+    lines = spark.createDataFrame(ROWS, SCHEMA)
+    log = CustomerTotalsLog(spark, TableStore(spark, str(tmp_path)), "totals")
+    upsert_by_load_day(log, lines.filter("loaded_at < '2023-11-02'"))
+    left = tmp_path / "totals" / "log" / "v99999999999999999999-leftover"
+    (left / "invoices").mkdir(parents=True)  # a version without its marker
+    (left / "batches").mkdir()
+    assert diff(upsert_by_load_day(log, lines).collect(), _expected(spark)) == []
+
+
+def test_streaming_jobs_read_a_folder_of_part_files(spark, sf0001, tmp_path, fresh_store):
+    table = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "parts" / "invoice_lines.parquet"))
+    for job in (jobs.streaming_customer_rfm, jobs.streaming_clean_lines, jobs.streaming_hourly_sales,
+                jobs.streaming_cohort_activity):
+        single = job(spark, sf0001).collect()
+        assert single and diff(job(spark, str(tmp_path / "parts")).collect(), single) == [], job.__name__
+    (tmp_path / "empty" / "invoice_lines.parquet").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        jobs.streaming_clean_lines(spark, str(tmp_path / "empty"))
+
+
+def test_a_stored_table_of_another_schema_fails_the_step(spark, sf0001, fresh_store):
+    store = store_for(spark, sf0001)
+    store.write("customer_features", spark.range(3))
+    for job in (jobs.profile_from_stored_features, jobs.playbook_from_stored_profile):
+        with pytest.raises(SchemaMismatch):
+            job(spark, sf0001)
+    assert not store.exists("segment_profile") and not store.exists("retention_playbook")
+
+
+def test_churn_scores_ignore_lines_from_the_cutoff_on(spark, sf0001):
+    clean = cleaning.clean_lines(spark.read.parquet(f"{sf0001}/invoice_lines.parquet"))
+    scores = lambda lines: sorted(
+        (r[0], round(r[1], 9)) for r in models.churn_propensity(lines, jobs.CHURN_CUTOFF).collect())
+    before = clean.filter(f"invoice_date < '{jobs.CHURN_CUTOFF}'")
+    assert scores(clean) == scores(before)
