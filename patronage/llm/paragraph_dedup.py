@@ -1,7 +1,7 @@
 """Repeated paragraphs across documents, found by MinHash banding and verified exactly.
 
 Exact copies of a paragraph collapse to one content first.  Contents that share
-a band are joined to two pivots of that band instead of to one another, so a
+a band are joined to one pivot of that band instead of to one another, so a
 band with very many near copies costs in proportion to its size.  Where a band
 still holds several clusters, their members are compared with one another if
 their rarest shingles allow the similarity, so no link that the band holds is lost.
@@ -126,9 +126,7 @@ def _links(paragraphs: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
     members = saved(keyed.join(shared, "band"))
     texts = saved(_texts(docs, min_words).join(members.select("content").distinct(), "content")
                   .groupBy("content").agg(F.first("words").alias("words")))
-    to_pivots = members.selectExpr("content as a", "explode(array(low, high)) as b").filter("a <> b").selectExpr(
-        "least(a, b) as a", "greatest(a, b) as b").distinct()
-    links = saved(_verified(to_pivots, texts))
+    links = saved(_verified(members.filter("content > low").selectExpr("content as a", "low as b").distinct(), texts))
 
     clusters = connected_components(links).withColumnRenamed("node", "content")
     placed = members.select("band", "content").join(clusters, "content", "left").withColumn(
