@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
@@ -245,6 +245,15 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("monetary").cast("decimal(38,12)")).cast("double").alias("revenue"))
 
 
+def segment_transition_matrix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """segment_migration as rates: each move's share of the customers that left its segment."""
+    moves = segment_migration(spark, data_dir)
+    # At most one row per pair of segments.
+    total = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return moves.select("from_segment", "to_segment", "customers", total.alias("from_customers"),
+                        (F.col("customers") / total).alias("transition_rate"))
+
+
 # ---- targeting lists ------------------------------------------------------
 
 def champion_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,11 @@ def test_scan_prunes_columns(spark, sf0001):
     scan = [ln for ln in plan.splitlines() if "FileScan parquet" in ln][0]
     assert "description" not in scan and "country" not in scan
     assert "PushedFilters" in scan and "quantity" in scan
+
+
+def test_transition_rates_of_a_segment_add_up_to_one(spark, sf001):
+    sums = {}
+    for r in jobs.segment_transition_matrix_rates(spark, sf001).collect():
+        assert r.transition_rate == r.customers / r.from_customers
+        sums[r.from_segment] = sums.get(r.from_segment, 0) + r.transition_rate
+    assert len(sums) > 2 and all(abs(x - 1) < 1e-9 for x in sums.values())
