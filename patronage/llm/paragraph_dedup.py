@@ -24,6 +24,7 @@ from .components import connected_components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MAX_HASHES = 64
+SKETCH_WORDS = 8  # 64-bit words of the parity sketch that rules out pairs before they are joined
 
 
 def tune_bands(similarity: float = SIMILARITY, recall: float = 0.999,
@@ -144,6 +145,9 @@ def _possible_pairs(contents: DataFrame) -> DataFrame:
 
     Shingles are ordered from the rarest.  The first one that two similar
     paragraphs share comes so early in both that enough shingles follow it.
+    Each paragraph also has a sketch that flips one bit per shingle.  Two
+    sketches differ in at most as many bits as there are shingles in only one
+    of the paragraphs, so a larger difference proves that they aren't similar.
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -158,15 +162,19 @@ def _possible_pairs(contents: DataFrame) -> DataFrame:
     spread = rows.groupBy("shingle").agg(F.count("*").alias("spread"))
     ordered = rows.join(spread, "shingle").groupBy("content", "component").agg(
         F.array_sort(F.collect_list(F.struct("spread", "shingle"))).alias("shingles"))
+    sketch = [f"""aggregate(shingles, 0L, (bits, x) -> if((shiftright(x.shingle, 6) & {SKETCH_WORDS - 1}) = {k},
+        bits ^ shiftleft(1L, int(x.shingle & 63)), bits)) as sketch{k}""" for k in range(SKETCH_WORDS)]
     early = saved(ordered.selectExpr(
-        "content", "component", "size(shingles) as n",
+        "content", "component", "size(shingles) as n", *sketch,
         f"posexplode(slice(shingles, 1, size(shingles) - int(ceil({SIMILARITY} * size(shingles) - 1e-9)) + 1)) as (place, x)")
-        .filter("x.spread > 1").selectExpr("content", "component", "n", "place", "x.shingle as shingle"))
+        .filter("x.spread > 1").withColumn("shingle", F.col("x.shingle")).drop("x"))
     one, two = early.alias("one"), early.alias("two")
     needed = SIMILARITY / (1 + SIMILARITY)
+    differing = " + ".join(f"bit_count(one.sketch{k} ^ two.sketch{k})" for k in range(SKETCH_WORDS))
     return one.join(two, F.expr(f"""one.shingle = two.shingle and one.content < two.content
         and one.component <> two.component
-        and least(one.n - one.place, two.n - two.place) >= {needed} * (one.n + two.n) - 1e-6""")).selectExpr(
+        and least(one.n - one.place, two.n - two.place) >= {needed} * (one.n + two.n) - 1e-6
+        and {differing} <= {1 - 2 * needed} * (one.n + two.n) + 1e-6""")).selectExpr(
         "one.content as a", "two.content as b").distinct()
 
 
