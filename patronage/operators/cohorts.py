@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.numeric import EXACT
+from .cleaning import line_revenue, line_status
 
 
 def _month_index(ts) -> F.Column:
@@ -65,6 +67,24 @@ def cohort_retention_rates(retention: DataFrame) -> DataFrame:
             .select("cohort_month", "month_number", "customers", "cohort_size", "retention_rate"))
 
 
+def cohort_revenue_retention(lines: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sale revenue of each acquisition cohort per month, and relative to its first month.
+
+    Any line counts as activity, as in ``cohort_retention``; only sale lines
+    bring revenue.  The ratio is null for a cohort that bought nothing at first.
+    """
+    sold = F.when(line_status(cfg) == "sale", line_revenue()).cast(EXACT)
+    months = (lines.filter(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", _month_index(F.col("invoice_date")).alias("mi"))
+              .agg(F.sum(sold).alias("sold")))
+    cells = (_with_cohort(months).groupBy("cohort_mi", (F.col("mi") - F.col("cohort_mi")).alias("month_number"))
+             .agg(F.coalesce(F.sum("sold").cast("double"), F.lit(0.0)).alias("revenue")))
+    first = F.max(F.when(F.col("month_number") == 0, F.col("revenue"))).over(Window.partitionBy("cohort_mi"))
+    return cells.withColumn("first_revenue", first).select(
+        _cohort_label(F.col("cohort_mi")).alias("cohort_month"), F.col("month_number").cast("int"), "revenue",
+        "first_revenue", F.try_divide("revenue", "first_revenue").alias("revenue_retention"))
+
+
 def approx_cohort_retention(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Cohort retention with mergeable HLL sketches for the per-cell distinct counts.
 

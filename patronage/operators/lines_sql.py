@@ -6,7 +6,7 @@ read under their own names.
 
 from __future__ import annotations
 
-from .features_sql import base_features_cte
+from .features_sql import CUSTOMER_BASE_FEATURES_SQL, CUSTOMER_FEATURES_SQL, base_features_cte
 from .reports_sql import SEGMENT_PROFILE_CTE
 
 _ADMIN = "('POST', 'D', 'M', 'BANK CHARGES', 'PADS', 'DOT', 'AMAZONFEE', 'S')"
@@ -110,6 +110,48 @@ SELECT cohort_month, month_number, customers,
     AS retention_rate
 FROM cohort"""
 
+COHORT_REVENUE_RETENTION_SQL = COHORT_RETENTION_CTE + f""",
+sold AS (
+  SELECT customer_id, year(invoice_date) * 12 + month(invoice_date) - 1 AS mi,
+    sum(CAST(quantity * unit_price AS DECIMAL(38, 6))) AS revenue
+  FROM typed
+  WHERE NOT coalesce(starts_with(invoice_no, 'C'), false) AND NOT coalesce(upper(stock_code) IN {_ADMIN}, false)
+    AND NOT coalesce(unit_price <= 0, false) AND quantity > 0
+  GROUP BY ALL
+),
+cells AS (
+  SELECT printf('%04d-%02d', CAST(c // 12 AS INTEGER), CAST(c % 12 + 1 AS INTEGER)) AS cohort_month,
+    CAST(mi - c AS INTEGER) AS month_number, CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue
+  FROM act JOIN coh USING (customer_id) LEFT JOIN sold USING (customer_id, mi) GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.month_number, a.revenue, b.revenue AS first_revenue,
+  a.revenue / nullif(b.revenue, 0) AS revenue_retention
+FROM cells a JOIN cells b ON a.cohort_month = b.cohort_month AND b.month_number = 0"""
+
+CONTACT_CALENDAR_SQL = f"""
+WITH f AS ({CUSTOMER_FEATURES_SQL}), b AS ({CUSTOMER_BASE_FEATURES_SQL}),
+c AS (
+  SELECT f.customer_id, f.segment, f.n_orders, CAST(b.first_purchase AS DATE) AS first_day,
+    CAST(b.last_purchase AS DATE) AS last_day
+  FROM f JOIN b USING (customer_id)
+),
+due AS (
+  SELECT customer_id, segment, 'welcome' AS message, unnest([1, 2, 3, 4, 5]) AS message_no,
+    first_day + unnest([1, 3, 7, 14, 21]) AS due_date FROM c WHERE segment = 'New Customers'
+  UNION ALL
+  SELECT customer_id, segment, 'second_purchase', 1, first_day + 14 FROM c
+  WHERE segment = 'Potential Loyalists' AND n_orders = 1
+  UNION ALL
+  SELECT customer_id, segment, 'anniversary', 1, CAST(first_day + INTERVAL 6 MONTH AS DATE) FROM c
+  WHERE segment = 'Loyal Customers'
+  UNION ALL
+  SELECT customer_id, segment, 'anniversary', 2, CAST(first_day + INTERVAL 12 MONTH AS DATE) FROM c
+  WHERE segment = 'Loyal Customers'
+  UNION ALL
+  SELECT customer_id, segment, 'silence', 1, last_day + 30 FROM c WHERE segment = 'Promising'
+)
+SELECT * FROM due WHERE due_date >= (SELECT max(last_day) + 1 FROM c)"""
+
 STREAMING_COHORT_ACTIVITY_SQL = COHORT_RETENTION_CTE.replace(
     "FROM typed WHERE customer_id IS NOT NULL", "FROM invoice_lines WHERE customer_id IS NOT NULL"
 ) + "\nSELECT * FROM cohort"

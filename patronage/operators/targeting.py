@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
 
+# Timed messages: segment, message, place in its series, date it counts from, months and days after it.
+TIMED_MESSAGES = (
+    ("New Customers", "welcome", 1, "first_purchase", 0, 1),
+    ("New Customers", "welcome", 2, "first_purchase", 0, 3),
+    ("New Customers", "welcome", 3, "first_purchase", 0, 7),
+    ("New Customers", "welcome", 4, "first_purchase", 0, 14),
+    ("New Customers", "welcome", 5, "first_purchase", 0, 21),
+    ("Potential Loyalists", "second_purchase", 1, "first_purchase", 0, 14),
+    ("Loyal Customers", "anniversary", 1, "first_purchase", 6, 0),
+    ("Loyal Customers", "anniversary", 2, "first_purchase", 12, 0),
+    ("Promising", "silence", 1, "last_purchase", 0, 30),
+)
+
 
 def champion_list(features: DataFrame) -> DataFrame:
     """Champions with behaviour and value, top spenders first."""
@@ -71,3 +84,21 @@ def stratified_customer_sample(features: DataFrame, fraction: float = 0.1,
     u = (F.pmod(F.xxhash64(F.col("customer_id"), F.lit(seed)), F.lit(1 << 53)).cast("double")
          / float(1 << 53))
     return features.filter(u < fraction).select("customer_id", "segment", "monetary")
+
+
+def contact_calendar(features: DataFrame, base: DataFrame, snapshot: str | None) -> DataFrame:
+    """Every timed message that is still due to a customer on the snapshot's date or later.
+
+    The reminder of a second purchase goes only to customers with one order.
+    """
+    messages = F.array(*(
+        F.struct(F.lit(segment).alias("segment"), F.lit(message).alias("message"), F.lit(place).alias("message_no"),
+                 F.date_add(F.add_months(F.to_date(start), months), days).alias("due_date"))
+        for segment, message, place, start, months, days in TIMED_MESSAGES))
+    customers = features.select("customer_id", "segment").join(
+        base.select("customer_id", "n_orders", "first_purchase", "last_purchase"), "customer_id")
+    return (customers.select("customer_id", "segment", "n_orders", F.explode(messages).alias("m"))
+            .filter((F.col("m.segment") == F.col("segment"))
+                    & ((F.col("m.message") != "second_purchase") | (F.col("n_orders") == 1))
+                    & (F.col("m.due_date") >= F.to_date(F.lit(snapshot).cast("timestamp_ntz"))))
+            .select("customer_id", "segment", "m.message", "m.message_no", "m.due_date"))

@@ -268,6 +268,13 @@ def lost_sunset_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.lost_sunset_list(_ctx(spark, data_dir).features())
 
 
+def contact_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed playbook messages still due to each customer, with their dates."""
+    ctx = _ctx(spark, data_dir)
+    base, snapshot = features.customer_base(ctx.clean(), ctx.cfg)
+    return targeting.contact_calendar(ctx.features(), base, snapshot)
+
+
 def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer-campaign audience rows, written as the audience table."""
     ctx = _ctx(spark, data_dir)
@@ -413,6 +420,12 @@ def cohort_retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         cohorts.cohort_retention(invoices.as_export_names(_all_typed(ctx))))
 
 
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each acquisition month's customers spend later, relative to their first month."""
+    ctx = _ctx(spark, data_dir)
+    return cohorts.cohort_revenue_retention(invoices.as_export_names(_all_typed(ctx)), ctx.cfg)
+
+
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.approx_cohort_retention(invoices.as_export_names(_all_typed(_ctx(spark, data_dir))))
 

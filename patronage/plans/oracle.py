@@ -71,6 +71,8 @@ ORACLE_SQL = {
     "sunset_impact": ls.SUNSET_IMPACT_SQL,
     "cohort_retention": ls.COHORT_RETENTION_SQL,
     "cohort_retention_rates": ls.COHORT_RETENTION_RATES_SQL,
+    "cohort_revenue_retention": ls.COHORT_REVENUE_RETENTION_SQL,
+    "contact_calendar": ls.CONTACT_CALENDAR_SQL,
     "monthly_rfm_snapshots": ls.MONTHLY_RFM_SNAPSHOTS_SQL,
     "customer_base_upsert": ls.CUSTOMER_TOTALS_SQL,
     "streaming_customer_rfm": ls.CUSTOMER_TOTALS_SQL,

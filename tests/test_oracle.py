@@ -18,7 +18,8 @@ def test_matches_oracle(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["customer_features", "cleaning_audit", "line_quality_report",
                                   "redelivery_report", "cohort_retention", "country_demand",
-                                  "pareto_table", "ntile_segments", "monthly_rfm_snapshots"])
+                                  "pareto_table", "ntile_segments", "monthly_rfm_snapshots",
+                                  "cohort_revenue_retention", "contact_calendar"])
 def test_matches_oracle_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
         else os.path.join(data_root, "odd")
