@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from patronage.llm.paragraph_dedup import jaccard, repeated_paragraphs, tune_bands, without_repeats
+from patronage.llm.paragraph_dedup import _possible_pairs, jaccard, repeated_paragraphs, tune_bands, without_repeats
 
 
 def _corpus():
@@ -65,3 +65,19 @@ def test_repeated_rows_and_empty_tables(docs_of):
 def test_bands_reach_the_recall():
     bands, rows = tune_bands()
     assert bands * rows <= 64 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
+
+
+def test_pairs_ruled_out_before_the_join_are_never_similar(spark):
+    rng = random.Random(4)
+    shared = [f"s{k}" for k in range(40)]  # made-up paragraphs around one passage, with tails of every length
+    texts = []
+    for _ in range(60):
+        words = shared + [f"t{k}" for k in range(rng.randrange(12))]
+        words[rng.randrange(len(words))] = f"x{rng.randrange(9)}"
+        texts.append(" ".join(words).encode())
+    texts = sorted(set(texts))
+    rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "content long, words binary, component long")
+    found = {(r.a, r.b) for r in _possible_pairs(rows.select("content", "component", "words")).collect()}
+    every = {(i, j) for j in range(len(texts)) for i in range(j)}
+    similar = {(i, j) for i, j in every if jaccard(texts[i], texts[j]) >= 0.8}
+    assert similar and similar <= found and found < every
