@@ -22,9 +22,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = simhash.simhash_groups(docs, shingle_words=3).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat both id and text one stays.  A document without an id goes,
+    as later stages find documents by their ids.
+    """
+    first = simhash.simhash_groups(docs, shingle_words=3).filter("doc_id = component_id").groupBy("doc_id").count()
+    single = docs.join(first.filter("count = 1"), "doc_id", "left_semi")
+    repeated = docs.join(first.filter("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).unionAll(repeated.select(docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
