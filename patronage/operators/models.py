@@ -12,10 +12,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import EXACT
+from ..session import checkpoint_dir
 from .features import customer_base
+from .tracking import timestamp
 
 
 def _scaled(df: DataFrame, inputs: list[str]) -> DataFrame:
@@ -89,3 +93,49 @@ def churn_propensity(clean: DataFrame, cutoff: dt.datetime, label_days: int = 92
                                maxIter=100).fit(scaler.transform(training))
     return model.transform(scaler.transform(assembler.transform(_churn_inputs(now)))).select(
         "customer_id", vector_to_array("probability")[1].alias("churn_score"))
+
+
+VALUE_INPUTS = ["log_recent", "log_orders", "log_recency"]
+
+
+def _recent_value(sales: DataFrame, end: dt.datetime, days: int) -> DataFrame:
+    """Each customer's revenue and orders in the ``days`` before ``end``, and days since the last sale."""
+    recent = F.col("invoice_date") >= timestamp(end - dt.timedelta(days=days))
+    invoices = sales.filter(F.col("invoice_date") < timestamp(end)).groupBy("customer_id", "invoice").agg(
+        F.sum(F.when(recent, F.col("revenue").cast(EXACT))).alias("revenue"), F.max("invoice_date").alias("last"),
+        F.max(recent.cast("int")).alias("recent"))
+    return invoices.groupBy("customer_id").agg(
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("recent"),
+        F.log1p(F.sum("recent")).alias("log_orders"),
+        F.log1p(F.timestamp_diff("DAY", F.max("last"), timestamp(end))).alias("log_recency")).withColumn(
+        "log_recent", F.log1p("recent"))
+
+
+def customer_value_forecast(clean: DataFrame, cutoff: dt.datetime, days: int = 180) -> DataFrame:
+    """Revenue to expect from each earlier customer in the ``days`` from ``cutoff``.
+
+    A forecast is the chance that the customer buys again times recent revenue,
+    to which everyone adds a typical customer's.  Chance and scale are learned
+    from the same season one year earlier, and only lines dated before the
+    cutoff are read.  Without such history every forecast is 0.
+    """
+    sales = clean.filter((F.col("kind") == "sale") & (F.col("invoice_date") < timestamp(cutoff)))
+    before = cutoff - dt.timedelta(days=365)
+    later = sales.filter((F.col("invoice_date") >= timestamp(before))
+                         & (F.col("invoice_date") < timestamp(before + dt.timedelta(days=days))))
+    spent = later.groupBy("customer_id").agg(F.sum(F.col("revenue").cast(EXACT)).cast("double").alias("spent"))
+    assembler = VectorAssembler(inputCols=VALUE_INPUTS, outputCol="features")
+    training = assembler.transform(_recent_value(sales, before, days).join(spent, "customer_id", "left").withColumns(
+        {"returned": F.col("spent").isNotNull().cast("double"), "spent": F.coalesce("spent", F.lit(0.0))}))
+    checkpoint_dir(clean.sparkSession)
+    training = training.checkpoint()
+    now = assembler.transform(_recent_value(sales, cutoff, days))
+    if training.isEmpty():
+        return now.select("customer_id", F.lit(0.0).alias("expected_revenue"))
+    model = LinearRegression(labelCol="returned").fit(training)
+    typical = training.filter("recent > 0").agg(F.percentile_approx("recent", 0.5)).first()[0] or 0.0
+    chance = F.least(F.greatest(F.col("prediction"), F.lit(0.02)), F.lit(1.0))
+    value = chance * (F.col("recent") + typical)
+    actual, predicted = model.transform(training).agg(F.sum("spent"), F.sum(value)).first()
+    scale = actual / predicted if predicted else 0.0
+    return model.transform(now).select("customer_id", (value * scale).alias("expected_revenue"))

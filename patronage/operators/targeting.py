@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
@@ -102,3 +102,33 @@ def contact_calendar(features: DataFrame, base: DataFrame, snapshot: str | None)
                     & ((F.col("m.message") != "second_purchase") | (F.col("n_orders") == 1))
                     & (F.col("m.due_date") >= F.to_date(F.lit(snapshot).cast("timestamp_ntz"))))
             .select("customer_id", "segment", "m.message", "m.message_no", "m.due_date"))
+
+
+def reactivation_products(features: DataFrame, clean: DataFrame, products: int = 3) -> DataFrame:
+    """Products that others buy with what each At Risk customer bought last.
+
+    A product's score is the number of sale invoices that hold it together with
+    a product of the customer's last invoice, summed over those products.
+    Products that the customer has bought before are left out.  An invoice is
+    unfolded into its pairs in place and the pairs are summed before the
+    shuffle, so their number is bounded by the catalogue, not by the sales.
+    """
+    sales = clean.filter((F.col("kind") == "sale") & F.col("stock_code").isNotNull())
+    at_risk = features.filter(F.col("segment") == "At Risk").select("customer_id")
+    own = sales.join(at_risk, "customer_id", "left_semi").groupBy("customer_id", "invoice", "stock_code").agg(
+        F.max("invoice_date").alias("bought"))
+    last = own.groupBy("customer_id").agg(F.max(F.struct("bought", "invoice")).alias("last")).select(
+        "customer_id", F.col("last.invoice").alias("invoice"))
+    basket = own.join(last, ["customer_id", "invoice"], "left_semi").select(
+        "customer_id", F.col("stock_code").alias("has"))
+    together = (sales.groupBy("invoice").agg(F.collect_set("stock_code").alias("codes"))
+                .select(F.explode("codes").alias("has"), "codes")
+                .join(basket.select("has").distinct(), "has", "left_semi")
+                .select("has", F.explode("codes").alias("stock_code"))
+                .groupBy("has", "stock_code").agg(F.count(F.lit(1)).alias("invoices")))
+    scores = (basket.join(together, "has").groupBy("customer_id", "stock_code").agg(F.sum("invoices").alias("score"))
+              .join(own, ["customer_id", "stock_code"], "left_anti"))
+    # At most one row per product of the catalogue and customer.
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
+    return scores.withColumn("product_rank", F.row_number().over(best)).filter(
+        F.col("product_rank") <= products).select("customer_id", "product_rank", "stock_code", "score")

@@ -15,6 +15,7 @@ import json
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions import numeric, ordering
@@ -106,8 +107,8 @@ class RunContext:
         name = f"_shared/snapshot-{self.fingerprint('invoice_lines')}"
         if self.store.exists(name):
             return self.store.read(name).collect()[0]["snapshot"]
-        totals = features.customer_totals(features.invoice_totals(self.clean(), self.cfg))
-        snap = features.snapshot_time(totals.filter("n_orders > 0"), self.cfg)
+        sales = cleaning.sale_lines(self.clean()).select(F.col("invoice_date").alias("last_purchase"))
+        snap = features.snapshot_time(sales, self.cfg)
         self.store.write(name, self.spark.createDataFrame([(snap,)], "snapshot string"))
         return snap
 

@@ -10,13 +10,17 @@ run's table store (see ``sources.store``) and return what was written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..operators import (approx, cleaning, cohorts, dashboard, distributions, features, insights,
-                         models, playbook, profile, quality, scoring, targeting, upsert)
+                         models, playbook, profile, quality, scoring, targeting, tracking, upsert)
+from ..session import checkpoint_dir
 from ..sources import invoices
 from ..sources.schemas import FEATURES_SCHEMA, PROFILE_SCHEMA, V_RFM_COLUMNS
 from ..streaming import lines as stream_lines
@@ -27,6 +31,9 @@ DASHBOARD_AS_OF = dt.date(2023, 12, 10)
 MIGRATION_CUTOFF = dt.datetime(2023, 6, 1)
 CHURN_CUTOFF = dt.datetime(2023, 6, 1)
 CHURN_LABEL_DAYS = 92  # of history before the cutoff that say who stayed away
+BACKFILL_DATES = tuple(dt.date(2023, month, 1) for month in range(1, 13))
+BACKFILL_AT_ONCE = 4
+PLAN_START = dt.datetime(2023, 6, 1)
 SNAPSHOT_MONTHS = (dt.date(2022, 1, 1), dt.date(2023, 12, 1))
 WIDE_PROMO_MONTHS = (7, 8, 9, 10, 11, 12)
 
@@ -171,6 +178,12 @@ def rfm_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("v_rfm")
 
 
+def _features_before(ctx: RunContext, time: dt.datetime) -> DataFrame:
+    """The feature table as it stood at ``time``: computed from the lines dated before it."""
+    feats, _ = ctx.compute_features(ctx.lines.filter(F.col("invoice_date") < tracking.timestamp(time)))
+    return feats
+
+
 # ---- business queries -----------------------------------------------------
 
 def loyalty_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,11 +245,10 @@ def promo_season_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.promo_season_variant(ctx.features(), cleaning.clean_lines(ctx.lines, wide), wide)
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MIGRATION_CUTOFF) -> DataFrame:
     """Segment moves from the features at the cutoff to the features of all lines."""
     ctx = _ctx(spark, data_dir)
-    cut = F.lit(MIGRATION_CUTOFF.isoformat(sep=" ")).cast("timestamp_ntz")
-    before, _ = ctx.compute_features(ctx.lines.filter(F.col("invoice_date") < cut))
+    before = _features_before(ctx, cutoff)
     now = ctx.features()
     moved = now.select("customer_id", F.col("segment").alias("to_segment"), "monetary").join(
         before.select("customer_id", F.col("segment").alias("from_segment")), "customer_id", "left")
@@ -245,15 +257,43 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("monetary").cast("decimal(38,12)")).cast("double").alias("revenue"))
 
 
-def segment_transition_matrix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_transition_matrix_rates(spark: SparkSession, data_dir: str,
+                                    cutoff: dt.datetime = MIGRATION_CUTOFF) -> DataFrame:
     """segment_migration as rates: each move's share of the customers that left its segment."""
-    moves = segment_migration(spark, data_dir)
+    moves = segment_migration(spark, data_dir, cutoff)
     # At most one row per pair of segments.
     total = F.sum("customers").over(Window.partitionBy("from_segment"))
     return moves.select("from_segment", "to_segment", "customers", total.alias("from_customers"),
                         (F.col("customers") / total).alias("transition_rate"))
 
 
+def report_backfill(spark: SparkSession, data_dir: str, report_dates: Iterable[dt.date] = BACKFILL_DATES) -> DataFrame:
+    """The segment report as it stood at the start of each date, written date by date.
+
+    Each date is a table of its own, so a rerun replaces only the dates it names.
+    """
+    ctx = _ctx(spark, data_dir)
+
+    def write(date: dt.date) -> DataFrame:
+        feats = _features_before(ctx, dt.datetime.combine(date, dt.time()))
+        report = tracking.segment_report(feats, ctx.playbook).select(F.lit(date).alias("report_date"), "*")
+        return ctx.store.write(f"segment_report/{date}", report, partitions=1)
+    # Most steps of one date are short, so a few dates share the cluster.
+    with ThreadPoolExecutor(BACKFILL_AT_ONCE) as pool:
+        written = list(pool.map(write, sorted(set(report_dates))))
+    if not written:
+        raise ValueError("name at least one report date")
+    return reduce(DataFrame.unionAll, written)
+
+
+def success_metrics(spark: SparkSession, data_dir: str, start: dt.datetime = PLAN_START) -> DataFrame:
+    """The retention plan's metrics over the 90 days from ``start``, against their targets."""
+    ctx = _ctx(spark, data_dir)
+    at_end = _features_before(ctx, start + dt.timedelta(days=tracking.WINDOW_DAYS))
+    summary = profile.executive_summary(at_end, profile.segment_profile(at_end))
+    return tracking.success_metrics(_features_before(ctx, start), ctx.clean(), start, summary)
+
+
 # ---- targeting lists ------------------------------------------------------
 
 def champion_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +315,12 @@ def contact_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.contact_calendar(ctx.features(), base, snapshot)
 
 
+def reactivation_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three products for every At Risk customer's message, by what sells with their last purchase."""
+    ctx = _ctx(spark, data_dir)
+    return targeting.reactivation_products(ctx.features(), ctx.clean())
+
+
 def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer-campaign audience rows, written as the audience table."""
     ctx = _ctx(spark, data_dir)
@@ -288,12 +334,15 @@ def stratified_customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- dashboard ------------------------------------------------------------
 
-def rfm_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.rfm_as_of(_ctx(spark, data_dir).lines, DASHBOARD_AS_OF)
+def rfm_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = DASHBOARD_AS_OF) -> DataFrame:
+    return dashboard.rfm_as_of(_ctx(spark, data_dir).lines, as_of)
 
 
-def ntile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.ntile_segments(dashboard.rfm_as_of(_ctx(spark, data_dir).lines, DASHBOARD_AS_OF))
+def ntile_segments(spark: SparkSession, data_dir: str, as_of: dt.date = DASHBOARD_AS_OF) -> DataFrame:
+    """Five-way tiles and segments; the totals are kept, as a count and three sorts read them."""
+    totals = rfm_as_of(spark, data_dir, as_of)
+    checkpoint_dir(spark)
+    return dashboard.ntile_segments(totals.checkpoint())
 
 
 def pareto_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,11 +446,12 @@ def sunset_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return playbook.sunset_impact(ctx.schedule, ctx.profile(), start)
 
 
-def report_display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display strings of the playbook report, dated today."""
+def report_display_columns(spark: SparkSession, data_dir: str, report_date: dt.date | None = None) -> DataFrame:
+    """Display strings of the playbook report, dated ``report_date`` or else today."""
     ctx = _ctx(spark, data_dir)
     book = playbook.retention_playbook(ctx.profile(), ctx.playbook)
-    return playbook.report_display_columns(book, F.current_date())
+    return playbook.report_display_columns(
+        book, F.current_date() if report_date is None else F.lit(report_date))
 
 
 # ---- cohorts and histories ------------------------------------------------
@@ -454,9 +504,15 @@ def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rfm_kmeans_clusters(_ctx(spark, data_dir).features())
 
 
-def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_propensity_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CHURN_CUTOFF) -> DataFrame:
+    """Chance that a customer known at ``cutoff`` buys nothing after it."""
+    return models.churn_propensity(_ctx(spark, data_dir).clean(), cutoff, CHURN_LABEL_DAYS)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CHURN_CUTOFF) -> DataFrame:
+    """Revenue to expect from each customer in the half year from ``cutoff``, by both exports."""
     ctx = _ctx(spark, data_dir)
-    return models.churn_propensity(ctx.clean(), CHURN_CUTOFF, CHURN_LABEL_DAYS)
+    return models.customer_value_forecast(ctx.clean(invoices.as_export_names(_all_typed(ctx))), cutoff)
 
 
 # ---- incremental and streaming --------------------------------------------
