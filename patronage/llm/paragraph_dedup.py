@@ -10,6 +10,7 @@ their rarest shingles allow the similarity, so no link that the band holds is lo
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,35 +50,43 @@ def band_keys(words: list[bytes], multipliers: np.ndarray, bands: int) -> np.nda
     return np.array([xxhash.xxh3_64_intdigest(row.tobytes(), band) for band, row in enumerate(lowest)], np.uint64)
 
 
-def _long_paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
+def _long_paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """(line, place of its first word in the text, words) of every long paragraph."""
+    first = 0
     for place, line in enumerate(text.lower().split(b"\n")):
         words = line.split()
         if len(words) >= min_words:
-            yield place, words
+            yield place, first, words
+        first += len(words)
 
 
 def _paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
-    """(id, paragraph, content, bands) of every paragraph of at least ``min_words`` words."""
+    """(id, version, paragraph, first_word, n_words, content, bands) of every paragraph of ``min_words`` words or more."""
     bands, rows = tune_bands()
     multipliers = np.random.default_rng(11).integers(1, 2 ** 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows_, places, contents, keys = [], [], [], []
+            rows_, places, firsts, counts, contents, keys = [], [], [], [], [], []
             for row, text in enumerate(utf8(part.column(1))):
-                for place, words in _long_paragraphs(text, min_words):
+                for place, first, words in _long_paragraphs(text, min_words):
                     rows_.append(row)
                     places.append(place)
+                    firsts.append(first)
+                    counts.append(len(words))
                     contents.append(xxhash.xxh64_intdigest(b" ".join(words)))
                     keys.append(signed(band_keys(words, multipliers, bands)))
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
+            owner = pa.array(rows_, pa.int64())
             yield pa.RecordBatch.from_arrays([
-                part.column(0).take(pa.array(rows_, pa.int64())), pa.array(places, pa.int32()),
+                part.column(0).take(owner), part.column(2).take(owner), pa.array(places, pa.int32()),
+                pa.array(firsts, pa.int32()), pa.array(counts, pa.int32()),
                 pa.array(signed(np.array(contents, np.uint64))),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands), pa.int32()), pa.array(flat)),
-            ], names=["id", "paragraph", "content", "bands"])
+            ], names=["id", "version", "paragraph", "first_word", "n_words", "content", "bands"])
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(compute, f"id {kind}, paragraph int, content bigint, bands array<bigint>")
+    return docs.mapInArrow(compute, f"id {kind}, version bigint, paragraph int, first_word int, n_words int, "
+                                    "content bigint, bands array<bigint>")
 
 
 def _texts(docs: DataFrame, min_words: int) -> DataFrame:
@@ -86,7 +95,7 @@ def _texts(docs: DataFrame, min_words: int) -> DataFrame:
         for part in slices(batches):
             found = {}
             for text in utf8(part.column(0)):
-                for _, words in _long_paragraphs(text, min_words):
+                for _, _, words in _long_paragraphs(text, min_words):
                     joined = b" ".join(words)
                     found[xxhash.xxh64_intdigest(joined)] = joined
             yield pa.RecordBatch.from_arrays([
@@ -185,34 +194,61 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     Paragraphs are lines of at least ``min_words`` words.  Two are linked if
     their sets of 5-word shingles have a Jaccard similarity of 0.8 or more,
     after lower-casing A-Z and collapsing white space.  Returns id_column,
-    paragraph (line number from 0), component (name of the linked group) and
-    kept, true for the group's first occurrence by id and line.  Null, empty
-    and short texts have no such paragraph; rows that repeat an id share that
-    id's decision, so a text is never lost from all of them.
+    version (hash of the text, which tells apart texts under one id), paragraph
+    (line number from 0), first_word and n_words (its place among the words of
+    the text), component (name of the linked group) and kept, true for the
+    group's first occurrence by id, version and line.  Null, empty and short
+    texts have no such paragraph; rows that repeat both id and text share one
+    decision, so a text is never lost from all of them.
     """
-    chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                         F.xxhash64(text_column).alias("version"))
     found = saved(_paragraphs(chosen, min_words))
     clusters = connected_components(_links(found, chosen, min_words)).withColumnRenamed("node", "content")
-    placed = found.select("id", "paragraph", "content").join(clusters, "content", "left").select(
-        "id", "paragraph", F.coalesce("component", "content").alias("component"))
-    groups = placed.groupBy("component").agg(
-        F.min(F.struct("id", "paragraph")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    placed = found.drop("bands").join(clusters, "content", "left").withColumn(
+        "component", F.coalesce("component", "content"))
+    place = F.struct("id", "version", "paragraph")
+    groups = placed.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     return placed.join(groups, "component").select(
-        F.col("id").alias(id_column), "paragraph", "component",
-        F.struct("id", "paragraph").eqNullSafe(F.col("first")).alias("kept"))
+        F.col("id").alias(id_column), "version", "paragraph", "first_word", "n_words", "component",
+        place.eqNullSafe(F.col("first")).alias("kept"))
+
+
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words of ``spans`` (first word, number of words) and the lines that they fill."""
+    gone = {place for first, count in spans for place in range(first, first + count)}
+    lines, place = [], 0
+    for line in text.split("\n"):
+        words = [word.span() for word in re.finditer(r"[^ \t\r\f\v]+", line)]
+        kept = [k for k in range(len(words)) if place + k not in gone]
+        place += len(words)
+        if len(kept) == len(words):
+            lines.append(line)
+        elif kept:
+            ends = [begin for begin, _ in words[1:]] + [len(line)]
+            left = line[:words[0][0]] + "".join(line[words[k][0]:ends[k]] for k in kept)
+            lines.append(left if kept[-1] == len(words) - 1 else left.rstrip(" \t\r\f\v"))
+    return "\n".join(lines)
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """``docs`` without the paragraphs that ``repeats`` doesn't keep.
+    """``docs`` without the words that ``repeats`` doesn't keep.
 
     A document that loses all its words goes; one that loses none is unchanged.
     """
-    cuts = repeats.filter("not kept").groupBy(F.col(id_column).alias("cut_id")).agg(
-        F.collect_set("paragraph").alias("cut_lines"))
-    left = F.array_join(F.filter(F.split(text_column, "\n", -1),
-                                 lambda _, place: ~F.array_contains("cut_lines", place)), "\n")
-    joined = docs.join(cuts, F.col(id_column).eqNullSafe(F.col("cut_id")), "left")
-    text = F.when(F.col("cut_lines").isNull(), F.col(text_column)).otherwise(left)
-    return joined.withColumn(text_column, text).filter(
-        F.col("cut_lines").isNull() | F.col(text_column).rlike(r"\S")).select(docs.columns)
+    cuts = repeats.filter("not kept").groupBy(
+        F.col(id_column).alias("cut_id"), F.col("version").alias("cut_version")).agg(
+        F.collect_list(F.struct("first_word", "n_words")).alias("cuts"))
+    names, column = docs.columns, docs.columns.index(text_column)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            *columns, cuts = part.columns
+            texts = [text if spans is None else cut_words(text, [(x["first_word"], x["n_words"]) for x in spans])
+                     for text, spans in zip(columns[column].to_pylist(), cuts.to_pylist())]
+            columns[column] = pa.array(texts, columns[column].type)
+            left = [whole or bool(text.strip()) for text, whole in zip(texts, cuts.is_null().to_pylist())]
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(left, pa.bool_()))
+    same = F.col(id_column).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_column) == F.col("cut_version"))
+    return docs.join(cuts, same, "left").select(*docs.columns, "cuts").mapInArrow(compute, docs.schema)

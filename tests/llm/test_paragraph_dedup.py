@@ -62,6 +62,13 @@ def test_repeated_rows_and_empty_tables(docs_of):
     assert repeated_paragraphs(docs_of([])).count() == 0
 
 
+def test_texts_under_one_id_lose_only_their_own_repeats(docs_of):
+    shared, other = (" ".join(f"{name}{i}" for i in range(45)) for name in "vu")
+    docs = docs_of([(1, shared), (2, shared + "\nmore"), (2, other + "\nrest")])
+    left = without_repeats(docs, repeated_paragraphs(docs)).collect()
+    assert sorted(r.text for r in left) == sorted([shared, "more", other + "\nrest"])
+
+
 def test_bands_reach_the_recall():
     bands, rows = tune_bands()
     assert bands * rows <= 64 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
