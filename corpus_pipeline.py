@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import decontamination, language_id, paragraph_dedup, queries, simhash
+from patronage.llm import decontamination, language_id, paragraph_dedup, passage_dedup, queries, simhash
 from patronage.session import checkpoint_dir
 
 
@@ -34,8 +34,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the paragraphs that an earlier document has as well."""
-    left = paragraph_dedup.without_repeats(docs, paragraph_dedup.repeated_paragraphs(docs))
+    """Documents without the paragraphs and passages that stand earlier in the corpus as well."""
+    left = paragraph_dedup.without_repeats(docs, passage_dedup.all_repeats(docs))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

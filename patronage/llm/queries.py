@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (backoff_lm, chunked_bpe, decontamination, language_id, line_crf, paragraph_dedup,
+from . import (backoff_lm, chunked_bpe, decontamination, language_id, line_crf, passage_dedup,
                quality_neighbours, sequence_files, simhash, toxicity_cnn)
 from .tokens import default_tokenizer
 
@@ -102,8 +102,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs of 40 words or more that recur across documents, and which copy stays."""
-    return paragraph_dedup.repeated_paragraphs(table(spark, data_dir, "documents"))
+    """Paragraphs and passages of 40 words or more that recur in the corpus, and which copy stays."""
+    return passage_dedup.all_repeats(table(spark, data_dir, "documents"))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
