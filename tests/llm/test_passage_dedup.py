@@ -3,7 +3,7 @@
 import random
 
 from patronage.llm.paragraph_dedup import without_repeats
-from patronage.llm.passage_dedup import repeated_passages
+from patronage.llm.passage_dedup import all_repeats, repeated_passages
 
 
 def _words(rng, count):
@@ -36,6 +36,15 @@ def test_a_passage_inside_different_lines_is_cut_from_all_but_the_first(docs_of)
     assert left == {i: f"{a} {passage} {b}" if i == 0 else f"{a} {b}" for i, (a, b) in enumerate(around)}
 
 
+def test_a_passage_broken_into_short_lines_is_cut(docs_of):
+    rng = random.Random(7)
+    passage = _words(rng, 60)
+    broken = ["\n".join(" ".join(passage[k:k + size]) for k in range(0, 60, size)) for size in (10, 15)]
+    docs = docs_of([(1, f"first\n{broken[0]}\nend"), (2, f"second\n{broken[1]}\nend here")])
+    left = {r.doc_id: r.text for r in without_repeats(docs, all_repeats(docs)).collect()}
+    assert left == {1: f"first\n{broken[0]}\nend", 2: "second\nhere"}
+
+
 def test_all_repeated_runs_are_found(docs_of):
     rng = random.Random(6)
     base = [_words(rng, 90) for _ in range(5)]
