@@ -75,7 +75,7 @@ def _halves(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, min_words: int) -> DataFrame:
-    """(number, first, window) of every run that may occur again; numbers follow the order of ids."""
+    """(number, first, run) of every run that may occur again; numbers follow the order of ids."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             row, first, whole, half = _runs(utf8(part.column(1)), min_words)
