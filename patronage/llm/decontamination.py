@@ -23,10 +23,10 @@ from ..session import checkpoint_dir
 from .batches import signed, utf8
 
 BLOCK_WORDS = 1 << 20
-# Free positions between documents, so that no match runs from one into the next.
+# Free positions before each document, so that no match runs from one into the next or before the first.
 GAP = 64
-# Benchmark words searched at once; they are sent to every task, 8 bytes a word.
-QUERY_WORDS = 4_000_000
+# Benchmark words searched at once.  Every task gets their windows, about 90 bytes a word.
+QUERY_WORDS = 500_000
 # Words are ASCII letters and digits and all non-ASCII characters, A-Z in lower case.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -40,7 +40,7 @@ def terms_of(text: bytes) -> np.ndarray:
 def _block(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(document starts, terms, postings per term, positions grouped by term)."""
     lengths = np.array([len(t) for t in texts], np.int64)
-    starts = np.cumsum(lengths + GAP) - lengths - GAP
+    starts = np.cumsum(lengths + GAP) - lengths
     positions = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, lengths)])
     words = np.concatenate(texts)
     order = np.argsort(words, kind="stable")
@@ -92,14 +92,14 @@ def _windows(items: list[np.ndarray], size: int) -> list[tuple[np.ndarray, np.nd
 
 
 def match_block(terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, windows: np.ndarray,
-                slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(window, start, exact) wherever each word lies within ``slack`` of its place."""
+                slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(window, start, place of its rarest word, exact) wherever each word lies within ``slack`` of its place."""
     nothing = np.zeros(0, np.int64)
     rank = np.searchsorted(terms, windows)
     rank[rank == len(terms)] = 0
     alive = np.flatnonzero((terms[rank] == windows).all(axis=1)) if len(terms) else nothing
     if not len(alive):
-        return nothing, nothing, nothing.astype(bool)
+        return nothing, nothing, nothing, nothing.astype(bool)
     rank = rank[alive].astype(np.int64)
     rarest = np.argsort(counts[rank], axis=1, kind="stable")
     firsts = np.cumsum(counts) - counts
@@ -108,20 +108,21 @@ def match_block(terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, wi
     lead = np.take_along_axis(rank, rarest[:, :1], axis=1)[:, 0]
     each = np.repeat(np.arange(len(alive)), counts[lead])
     nth = np.arange(len(each)) - np.repeat(np.cumsum(counts[lead]) - counts[lead], counts[lead])
-    start = positions[firsts[lead][each] + nth].astype(np.int64) - rarest[each, 0]
+    found = positions[firsts[lead][each] + nth].astype(np.int64)
+    start = found - rarest[each, 0]
     exact = np.ones(len(each), bool)
     for k in range(1, windows.shape[1]):
         column = rarest[each, k]
         term = rank[each, column]
-        wanted = term << 32 | np.maximum(start + column, 0)
+        wanted = term << 32 | start + column
         after = np.searchsorted(keys, wanted)
         away = np.full(len(each), GAP, np.int64)
         for place in (np.minimum(after, len(keys) - 1), np.maximum(after - 1, 0)):
             same = keys[place] >> 32 == term
             away = np.where(same, np.minimum(away, np.abs(keys[place] - wanted)), away)
         near = away <= slack
-        each, start, exact = each[near], start[near], (exact & (away == 0))[near]
-    return alive[each], start, exact
+        each, start, found, exact = each[near], start[near], found[near], (exact & (away == 0))[near]
+    return alive[each], start, found, exact
 
 
 def _search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int, slack: int) -> DataFrame:
@@ -137,8 +138,9 @@ def _search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int,
                     np.frombuffer(x, kind) for x, kind in zip(packed, ("<u4", "<u8", "<u4", "<u4")))
                 found: dict[tuple[int, int], list] = {}
                 for owner, windows in sent.value:
-                    which, begins, exact = match_block(terms, counts.astype(np.int64), positions, windows, slack)
-                    docs = np.searchsorted(starts, np.maximum(begins, 0), side="right") - 1
+                    which, begins, places, exact = match_block(
+                        terms, counts.astype(np.int64), positions, windows, slack)
+                    docs = np.searchsorted(starts, places, side="right") - 1
                     for doc, item, begin, whole in zip(docs.tolist(), owner[which].tolist(), begins.tolist(), exact):
                         spans = found.setdefault((doc, item), [])
                         if whole:
@@ -161,6 +163,7 @@ def search_index(index: DataFrame, benchmark: DataFrame, item_column: str = "ite
     and near_items (ids that only occur with words up to ``slack`` places off).
     An item shorter than a window is one window; items without words or with
     a null text match nothing.  A null item id is reported as an empty string.
+    Repeated rows each have a row of their own; without items nothing is hit.
     Large benchmarks are searched in several passes of bounded size.
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

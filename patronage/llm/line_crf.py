@@ -6,6 +6,7 @@ and its neighbours' labels; the share of words in content lines decides.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,13 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import slices, utf8
-from .sampling import per_class
+from .sampling import labelled_texts
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 FEATURES = 10
-# Training documents have at most so many lines; documents of any length are decoded.
-TRAINING_LINES = 200
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
@@ -120,17 +119,23 @@ def fit(documents: list[np.ndarray], labels: list[int], rounds: int = 150, rate:
     return LineModel(weights, stay)
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", id_column: str = "doc_id",
-          rows_per_class: int = 800) -> LineModel:
-    """Fit on about ``rows_per_class`` documents of each label."""
+def train(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "quality",
+          id_column: str = "doc_id", rows_per_class: int = 800, lines_per_text: int = 200) -> LineModel:
+    """Fit on about ``rows_per_class`` documents of each label in ``labels``.
+
+    A document of more than ``lines_per_text`` lines takes part with so many
+    consecutive ones, from a place that its text decides.
+    """
+    def run_of(lines: np.ndarray) -> np.ndarray:
+        spare = len(lines) - lines_per_text
+        return lines if spare <= 0 else lines[(start := zlib.crc32(lines.tobytes()) % (spare + 1)):start + lines_per_text]
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            packed = [line_features(t)[0].tobytes() for t in utf8(part.column(0))]
+            packed = [run_of(line_features(t)[0]).tobytes() for t in utf8(part.column(0))]
             yield pa.RecordBatch.from_arrays([part.column(1), pa.array(packed, pa.binary())], names=["label", "lines"])
-    chosen = per_class(labelled, label_column, rows_per_class, id_column)
-    sample = chosen.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).mapInArrow(
-        features, "label int, lines binary").filter(
-        F.octet_length("lines").between(1, TRAINING_LINES * FEATURES * 8)).toArrow()
+    sample = labelled_texts(docs, labels, text_column, label_column, id_column, rows_per_class).mapInArrow(
+        features, "label int, lines binary").filter(F.octet_length("lines") > 0).toArrow()
     return fit([np.frombuffer(x).reshape(-1, FEATURES) for x in sample["lines"].to_pylist()], sample["label"].to_pylist())
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import slices, utf8
-from .sampling import per_class
+from .sampling import labelled_texts
 
 BUCKETS = 2048
 REPEATS = 3
@@ -78,15 +78,14 @@ def fit(profiles: np.ndarray, labels: np.ndarray, dimensions: int = 64, neighbou
     return model
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "quality",
+def train(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "quality",
           id_column: str = "doc_id", rows_per_class: int = 1500) -> NeighbourModel:
-    """Fit on about ``rows_per_class`` rows of each label, which bounds what tasks receive."""
+    """Fit on about ``rows_per_class`` rows of each label in ``labels``, which bounds what tasks receive."""
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             packed = [style_profile(t).astype(np.float16).tobytes() for t in utf8(part.column(0))]
             yield pa.RecordBatch.from_arrays([part.column(1), pa.array(packed, pa.binary())], names=["label", "profile"])
-    chosen = per_class(labelled, label_column, rows_per_class, id_column)
-    sample = chosen.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).mapInArrow(
+    sample = labelled_texts(docs, labels, text_column, label_column, id_column, rows_per_class).mapInArrow(
         profiles, "label int, profile binary").toArrow()
     flat = np.frombuffer(b"".join(sample["profile"].to_pylist()), np.float16).reshape(-1, BUCKETS + REPEATS)
     return fit(flat.astype(np.float32), np.array(sample["label"].to_pylist(), np.float32))

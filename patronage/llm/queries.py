@@ -38,15 +38,10 @@ def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _held_out(5, 0).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """(doc_id, text, label) of the documents with a label."""
-    labels = table(spark, data_dir, "labels").select("doc_id", label).dropna()
-    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether content lines hold half of its words."""
-    return line_crf.judge(table(spark, data_dir, "documents"), line_crf.train(_labelled(spark, data_dir, "quality")))
+    docs = table(spark, data_dir, "documents")
+    return line_crf.judge(docs, line_crf.train(docs, table(spark, data_dir, "labels")))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +51,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, from a model of three quarters of the labelled ones."""
-    model = quality_neighbours.train(_labelled(spark, data_dir, "quality").filter(~_held_out(4, 2)))
-    return quality_neighbours.score_quality(table(spark, data_dir, "documents"), model).select(
+    docs = table(spark, data_dir, "documents")
+    model = quality_neighbours.train(docs, table(spark, data_dir, "labels").filter(~_held_out(4, 2)))
+    return quality_neighbours.score_quality(docs, model).select(
         "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -65,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from a model of four fifths of the labelled ones."""
     docs = table(spark, data_dir, "documents")
     languages = language_id.train(docs.filter(~_held_out(5, 0)))
-    model = toxicity_cnn.train(_labelled(spark, data_dir, "toxic").filter(~_held_out(5, 0)), languages)
+    model = toxicity_cnn.train(docs, table(spark, data_dir, "labels").filter(~_held_out(5, 0)), languages)
     return toxicity_cnn.score_toxicity(docs, model, languages).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .batches import slices, utf8
 from .language_id import LanguageModel, has_letter, ngram_profile
-from .sampling import per_class
+from .sampling import labelled_texts
 
 BUCKETS = 1 << 17
 SIZE = 8  # of an embedding
@@ -123,9 +123,9 @@ def _languages(model: LanguageModel, texts: list[bytes]) -> list[str]:
     return [model.languages[k] if has_letter(t) else "und" for k, t in zip(best, texts)]
 
 
-def train(labelled: DataFrame, languages: LanguageModel, text_column: str = "text", label_column: str = "toxic",
-          id_column: str = "doc_id", rows_per_class: int = 2000) -> ToxicityModel:
-    """Fit on about ``rows_per_class`` rows of each label and set a threshold per language.
+def train(docs: DataFrame, labels: DataFrame, languages: LanguageModel, text_column: str = "text",
+          label_column: str = "toxic", id_column: str = "doc_id", rows_per_class: int = 2000) -> ToxicityModel:
+    """Fit on about ``rows_per_class`` rows of each label in ``labels`` and set a threshold per language.
 
     A third of the sample takes no part in fitting and sets the thresholds.  A
     language with fewer than ten rows of either label uses the common one.
@@ -137,8 +137,7 @@ def train(labelled: DataFrame, languages: LanguageModel, text_column: str = "tex
                 part.column(1), pa.array(_languages(languages, texts), pa.string()),
                 pa.array([word_buckets(t).astype("<u4").tobytes() for t in texts], pa.binary())],
                 names=["label", "lang", "words"])
-    chosen = per_class(labelled, label_column, rows_per_class, id_column)
-    sample = chosen.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).mapInArrow(
+    sample = labelled_texts(docs, labels, text_column, label_column, id_column, rows_per_class).mapInArrow(
         hashed, "label int, lang string, words binary").toArrow().sort_by([("words", "ascending")])
     texts = [np.frombuffer(x, "<u4").astype(np.int64).reshape(-1, 2) for x in sample["words"].to_pylist()]
     labels, spoken = np.array(sample["label"].to_pylist(), np.int64), np.array(sample["lang"].to_pylist(), object)

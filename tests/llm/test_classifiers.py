@@ -53,18 +53,20 @@ def test_viterbi_finds_the_best_labelling():
 
 
 def test_lines_and_neighbours_separate_held_out_texts(spark):
-    model = line_crf.train(_table(spark, _texts(300, 1)), rows_per_class=100)
+    known = _table(spark, _texts(300, 1))
+    model = line_crf.train(known, known, rows_per_class=100)
     fresh = _table(spark, _texts(200, 2))
     got = line_crf.judge(fresh, model).join(fresh, "doc_id")
     assert got.filter("kept = (quality = 1)").count() >= 190
-    votes = quality_neighbours.train(_table(spark, _texts(300, 1)), rows_per_class=100)
+    votes = quality_neighbours.train(known, known, rows_per_class=100)
     got = quality_neighbours.score_quality(fresh, votes).join(fresh, "doc_id")
     assert got.filter((F.col("score") >= 0.7) == (F.col("quality") == 1)).count() >= 190
 
 
 def test_toxicity_finds_the_insult_in_held_out_texts(spark):
     languages = fit_languages(np.zeros((0, 2048)), [])
-    model = toxicity_cnn.train(_table(spark, _texts(400, 1)), languages)
+    known = _table(spark, _texts(400, 1))
+    model = toxicity_cnn.train(known, known, languages)
     fresh = _table(spark, _texts(200, 2))
     got = toxicity_cnn.score_toxicity(fresh, model, languages).join(fresh, "doc_id")
     assert got.filter((F.col("score") >= 0.5) == (F.col("toxic") == 1)).count() >= 190
@@ -74,8 +76,8 @@ def test_odd_texts_and_missing_labels(spark, docs_of):
     languages = fit_languages(np.zeros((0, 2048)), [])
     unlabelled = _table(spark, [(1, "a b", None, None)])
     for docs, n in ((docs_of(ODD), len(ODD)), (docs_of([]), 0)):
-        assert line_crf.judge(docs, line_crf.train(unlabelled)).count() == n
-        scored = quality_neighbours.score_quality(docs, quality_neighbours.train(unlabelled))
+        assert line_crf.judge(docs, line_crf.train(unlabelled, unlabelled)).count() == n
+        scored = quality_neighbours.score_quality(docs, quality_neighbours.train(unlabelled, unlabelled))
         assert scored.filter("score between 0 and 1").count() == n
-        model = toxicity_cnn.train(unlabelled, languages)
+        model = toxicity_cnn.train(unlabelled, unlabelled, languages)
         assert toxicity_cnn.score_toxicity(docs, model, languages).filter("score between 0 and 1").count() == n

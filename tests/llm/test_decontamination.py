@@ -57,3 +57,15 @@ def test_proximity_repeated_rows_and_empty_tables(spark, docs_of):
     assert got == [(0, 0, [], ["b"]), (1, 12, ["b"], []), (1, 12, ["b"], []), (3, 0, [], [])]
     assert [r.n_hit for r in contamination(docs, benchmark.limit(0)).collect()] == [0] * 4
     assert contamination(docs_of([]), benchmark).count() == 0
+
+
+def test_matches_stay_inside_their_document(spark, docs_of):
+    """No match begins before a text, and a near one belongs to the text that holds its words."""
+    benchmark = spark.createDataFrame([("a", "the the cat"), ("b", " ".join(f"t{i}" for i in range(10)))], "item_id string, text string")
+    docs = docs_of([(1, "the cat"), (2, "other words"), (3, " ".join(f"t{i}" for i in range(1, 10)) + " t0 x")]).coalesce(1)
+    got = {r.id: (r.n_words, r.n_hit, r["items"], r.near_items) for r in contamination(docs, benchmark).collect()}
+    assert got[1] == (2, 0, [], ["a"]) and got[2] == (2, 0, [], [])
+    assert got[3][:3] == (11, 0, [])
+    late = docs_of([(1, "other t0"), (2, "t1 t0 t2 t3 t4 t5 t6 t7 t8 t9 t0")]).coalesce(1)
+    got = {r.id: (r.n_hit, r.near_items) for r in contamination(late, benchmark).collect()}
+    assert got == {1: (0, []), 2: (0, ["b"])}
