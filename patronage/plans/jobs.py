@@ -21,7 +21,7 @@ from ..config import DEFAULT_CONFIG, ModelConfig
 from ..operators import (approx, cleaning, cohorts, dashboard, distributions, features, insights,
                          models, playbook, profile, quality, scoring, targeting, tracking, upsert)
 from ..session import checkpoint_dir
-from ..sources import invoices
+from ..sources import csv_files, invoices
 from ..sources.schemas import FEATURES_SCHEMA, PROFILE_SCHEMA, V_RFM_COLUMNS
 from ..streaming import lines as stream_lines
 from .context import RunContext, input_path
@@ -141,6 +141,27 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def refresh_from_csv(ctx: RunContext, delivery: str) -> DataFrame:
+    """Features, profile and playbook from a CSV delivery of invoice lines, each stage reading the CSV of the last.
+
+    Returns the features as read back.  The delivery may use either export's headers.
+    """
+    lines = invoices.as_export_names(invoices.cast_types(invoices.normalize_columns(
+        invoices.read_lines(ctx.spark, delivery, "csv"))))
+    feats = ctx.store.write_csv("csv/customer_features", ctx.compute_features(lines)[0])
+    prof = ctx.store.write_csv("csv/segment_profile", profile.segment_profile(feats))
+    ctx.store.write_csv("csv/retention_playbook", playbook.retention_playbook(prof, ctx.playbook))
+    return feats
+
+
+def csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand over the lines of the current export as CSV and run the whole refresh on CSV files."""
+    ctx = _ctx(spark, data_dir)
+    delivery = ctx.store.new_version("csv/invoice_lines")
+    csv_files.write_csv(ctx.lines, delivery)
+    return refresh_from_csv(ctx, delivery)
+
+
 def _stored_features(ctx: RunContext) -> DataFrame:
     """The published feature table, its schema checked; built only if none is published."""
     if not ctx.store.exists("customer_features"):

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .csv_files import read_csv
+
 # Header aliases applied after headers are trimmed, lower-cased and spaces or
 # hyphens turned into underscores.
 HEADER_ALIASES = {
@@ -23,7 +25,6 @@ HEADER_ALIASES = {
 TYPED_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "invoice_date",
                  "unit_price", "customer_id", "country", "loaded_at")
 
-INVOICE_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return read_csv(spark, path)
     raise ValueError(f"unsupported line format: {fmt}")
 
 
@@ -86,7 +87,7 @@ def cast_types(df: DataFrame) -> DataFrame:
                 F.trim(c).try_cast("double"), c, "price")
         elif name in ("invoice_date", "loaded_at"):
             if kind == "string":
-                value = _strict(F.to_timestamp_ntz(c, F.lit(INVOICE_DATE_FORMAT)), c, name)
+                value = _strict(c.try_cast("timestamp_ntz"), c, name)
             else:
                 value = c.cast("timestamp_ntz")
         else:

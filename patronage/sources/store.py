@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..session import checkpoint_dir
+from . import csv_files
 
 STORE_CONF = "patronage.store.dir"
 
@@ -72,6 +73,16 @@ class TableStore:
         parts = path.rstrip("/").rsplit("/", 1)[-1].split("-")
         return parts[2] if len(parts) > 2 else None
 
+    def new_version(self, name: str, tag: str | None = None) -> str:
+        """The folder for a new version of ``name``, which counts once Spark has committed a write to it."""
+        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+
+    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new version of ``name`` in CSV files and return it read back from them."""
+        path = self.new_version(name)
+        csv_files.write_csv(df, path)
+        return csv_files.read_csv(self.spark, path, df.schema)
+
     def write(self, name: str, df: DataFrame, partitions: int | None = None,
               tag: str | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back.
@@ -79,8 +90,7 @@ class TableStore:
         ``tag`` (letters and digits) is kept in the version name, for example
         the fingerprint of the inputs the table was built from.
         """
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
-        path = f"{self.table_dir(name)}/{version}"
+        path = self.new_version(name, tag)
         out = df if partitions is None else df.coalesce(partitions)
         out.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
@@ -92,8 +102,7 @@ class TableStore:
         marker that makes the version visible is created only after all parts
         are in place.
         """
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
+        path = self.new_version(name)
         for part, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{path}/{part}")
         marker, fs = _fs(self.spark, f"{path}/_COMMITTED")
