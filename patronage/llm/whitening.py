@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +85,9 @@ def _summed(fit: DataFrame, measure) -> np.ndarray:
             found = measure(part.column(0))
             total = found if total is None else total + found
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total)), pa.int32()), pa.array(total)],
-                                             names=["place", "value"])
-    sums = fit.select("x").mapInArrow(compute, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    # One row per dimension and earlier step.
-    return np.array([r.value for r in sorted(sums.collect())])
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["sums"])
+    sums = fit.select("x").mapInArrow(compute, "sums array<double>")
+    return sums.agg(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
 
 
 def _orthogonal(vector: np.ndarray, earlier: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ first step instead of a separate distinct aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
@@ -25,8 +25,8 @@ TOTAL_COLUMNS = ("customer_id", "first_purchase", "last_purchase", "n_orders", "
 
 
 def invoice_totals(clean: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG,
-                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (customer, invoice) of kept lines with sale and return sums."""
+                   extra_keys: tuple[str, ...] = (), *more: Column) -> DataFrame:
+    """One row per (customer, invoice) of kept lines with sale and return sums and ``more`` aggregates."""
     sale = F.col("kind") == "sale"
     ret = F.col("kind") == "return"
     promo = sale & F.month("invoice_date").isin(list(cfg.promo_months))
@@ -38,9 +38,18 @@ def invoice_totals(clean: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG,
         F.max(F.when(sale, F.col("invoice_date"))).alias("last_sale"),
         F.max(F.when(promo, F.lit(1))).alias("promo"),
         F.sum(F.when(ret, F.col("quantity"))).alias("return_qty"),
+        *more,
     )
 
 
+def merged_invoices(parts: DataFrame) -> DataFrame:
+    """One row per (customer, invoice) from rows of invoice_totals that split it further."""
+    return parts.groupBy("customer_id", "invoice").agg(
+        F.sum("sale_lines").alias("sale_lines"), F.sum("sale_revenue").cast(EXACT).alias("sale_revenue"),
+        F.sum("sale_qty").alias("sale_qty"), F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"), F.max("promo").alias("promo"), F.sum("return_qty").alias("return_qty"))
+
+
 def customer_totals(invoices: DataFrame) -> DataFrame:
     """Roll invoice rows up to customers; customers with only returns have n_orders 0.
 
@@ -58,10 +67,19 @@ def customer_totals(invoices: DataFrame) -> DataFrame:
     )
 
 
-def distinct_items(clean: DataFrame) -> DataFrame:
-    """Distinct non-null stock codes of each customer's sale lines (case-sensitive)."""
-    return (clean.filter((F.col("kind") == "sale") & F.col("stock_code").isNotNull())
-            .select("customer_id", "stock_code").distinct()
+def dated_invoices(clean: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """invoice_totals by time as well, with the distinct products sold (case-sensitive).
+
+    All that features need of the lines, in one pass over them; filtered by
+    invoice_date it gives the features of any earlier time.
+    """
+    products = F.collect_set(F.when(F.col("kind") == "sale", F.col("stock_code")))
+    return invoice_totals(clean, cfg, ("invoice_date",), products.alias("products"))
+
+
+def distinct_items(dated: DataFrame) -> DataFrame:
+    """Distinct products that each customer bought."""
+    return (dated.select("customer_id", F.explode("products").alias("stock_code")).distinct()
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_items")))
 
 
@@ -78,18 +96,15 @@ def whole_days(start, end):
     return F.timestamp_diff("DAY", start, end).cast("long")
 
 
-def customer_base(clean: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG,
-                  materialize: bool = True) -> tuple[DataFrame, str | None]:
-    """Base features of every customer with a sale, and the snapshot time.
+def customer_base(dated: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> tuple[DataFrame, str | None]:
+    """Base features of every customer with a sale, from ``dated_invoices``, and the snapshot time.
 
     The result is checkpointed: snapshot, quantiles, ranks and the final
     feature table all read it again.
     """
-    totals = customer_totals(invoice_totals(clean, cfg)).filter(F.col("n_orders") > 0)
-    joined = totals.join(distinct_items(clean), "customer_id", "left")
-    if materialize:
-        checkpoint_dir(clean.sparkSession)
-        joined = joined.checkpoint(eager=True)
+    totals = customer_totals(merged_invoices(dated)).filter(F.col("n_orders") > 0)
+    checkpoint_dir(dated.sparkSession)
+    joined = totals.join(distinct_items(dated), "customer_id", "left").checkpoint(eager=True)
     snapshot = snapshot_time(joined, cfg)
     t = F.lit(snapshot).cast("timestamp_ntz")
     eps = F.lit(cfg.ratio_epsilon)

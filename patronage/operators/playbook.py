@@ -71,9 +71,9 @@ def priority_matrix(profile: DataFrame, playbook: DataFrame) -> DataFrame:
             .orderBy("_first").drop("_first"))
 
 
-def sunset_impact(schedule: DataFrame, profile: DataFrame, start_date: dt.date) -> DataFrame:
+def sunset_impact(schedule: DataFrame, profile: DataFrame, start_date: dt.date | None) -> DataFrame:
     """Sunset steps with due dates and the customers and revenue each affects."""
-    start = F.lit(start_date.isoformat()).cast("date")
+    start = F.lit(start_date).cast("date")
     return (schedule.join(profile.select("segment", "customers", "total_revenue"), "segment", "left")
             .select(F.col("step_order").cast("int"), "step_label", "segment", "action",
                     F.add_months(start, F.col("offset_months")).alias("due_date"),

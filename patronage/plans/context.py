@@ -9,6 +9,7 @@ changed input file gets a fresh one.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import inspect
 import json
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions import numeric, ordering
-from ..operators import cleaning, features, profile, scoring
+from ..operators import cleaning, features, profile, scoring, tracking
 from ..sources.schemas import FEATURES_SCHEMA
 from ..sources.store import TableStore, store_for
 
@@ -89,18 +90,36 @@ class RunContext:
         sig["code"] = _code_signature()
         return hashlib.sha1(json.dumps(sig, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
-    def compute_features(self, lines: DataFrame | None = None) -> tuple[DataFrame, str | None]:
-        """Feature table and snapshot time, computed from the lines (not cached)."""
-        base, snapshot = features.customer_base(self.clean(lines), self.cfg)
-        return scoring.score_customers(base, self.rules(), self.cfg), snapshot
+    def dated_invoices(self) -> DataFrame:
+        """The lines reduced to invoices, built once: features of every date start from them."""
+        name = f"_shared/dated_invoices-{self.fingerprint('invoice_lines')}"
+        if not self.store.exists(name):
+            self.store.write(name, features.dated_invoices(self.clean(), self.cfg))
+        return self.store.read(name)
+
+    def compute_features(self, dated: DataFrame) -> DataFrame:
+        """The feature table from ``dated`` invoices."""
+        base, _ = features.customer_base(dated, self.cfg)
+        return scoring.score_customers(base, self.rules(), self.cfg)
 
     def features(self) -> DataFrame:
         """The feature table of the current inputs, built once and reused."""
         name = f"_shared/customer_features-{self.fingerprint('invoice_lines', 'segment_rules')}"
         if self.store.exists(name):
             return self.store.read(name, FEATURES_SCHEMA)
-        feats, _ = self.compute_features()
-        return self.store.write(name, feats)
+        return self.store.write(name, self.compute_features(self.dated_invoices()))
+
+    def features_before(self, time: dt.datetime) -> DataFrame:
+        """The feature table as it stood at ``time``: computed from what is dated before it."""
+        return self.compute_features(self.dated_invoices().filter(F.col("invoice_date") < tracking.timestamp(time)))
+
+    def segments_at(self, date: dt.date) -> DataFrame:
+        """(report_date, customer_id, segment) at the start of ``date``, built once for the current inputs."""
+        name = f"_shared/segments-{self.features_tag()}/{date}"
+        if not self.store.exists(name):
+            self.store.write(name, self.features_before(dt.datetime.combine(date, dt.time())).select(
+                F.lit(date).alias("report_date"), "customer_id", "segment"))
+        return self.store.read(name)
 
     def snapshot(self) -> str | None:
         """Snapshot time of the current export: latest sale plus the offset."""

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ModelConfig
-from ..operators import (approx, cleaning, cohorts, dashboard, distributions, features, insights,
-                         models, playbook, profile, quality, scoring, targeting, tracking, upsert)
+from ..operators import (approx, baskets, cleaning, cohorts, dashboard, distributions, features, history, insights,
+                         models, playbook, profile, purchases, quality, scoring, targeting, tracking, upsert)
 from ..session import checkpoint_dir
 from ..sources import csv_files, invoices
 from ..sources.schemas import FEATURES_SCHEMA, PROFILE_SCHEMA, V_RFM_COLUMNS
@@ -42,6 +42,12 @@ def _ctx(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_CONFIG)
     return RunContext(spark, data_dir, cfg)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for a job that reads it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 # ---- sources and cleaning -------------------------------------------------
 
 def ingest_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +97,7 @@ def multi_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer RFM, order value, breadth, tenure, returns and promotion reliance."""
     ctx = _ctx(spark, data_dir)
-    base, _ = features.customer_base(ctx.clean(), ctx.cfg)
+    base, _ = features.customer_base(ctx.dated_invoices(), ctx.cfg)
     return base.select(*features.BASE_COLUMNS)
 
 
@@ -131,7 +137,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ctx = _ctx(spark, data_dir)
     tag = ctx.features_tag()  # before the lines are read, so that a later file makes the tables stale
-    feats, _ = ctx.compute_features()
+    feats = ctx.compute_features(_kept(features.dated_invoices(ctx.clean(), ctx.cfg)))
     feats = ctx.store.write("customer_features", feats, tag=tag)
     prof = ctx.store.write("segment_profile", profile.segment_profile(feats), partitions=1, tag=tag)
     book = ctx.store.write("retention_playbook", playbook.retention_playbook(prof, ctx.playbook),
@@ -148,7 +154,8 @@ def refresh_from_csv(ctx: RunContext, delivery: str) -> DataFrame:
     """
     lines = invoices.as_export_names(invoices.cast_types(invoices.normalize_columns(
         invoices.read_lines(ctx.spark, delivery, "csv"))))
-    feats = ctx.store.write_csv("csv/customer_features", ctx.compute_features(lines)[0])
+    dated = features.dated_invoices(ctx.clean(lines), ctx.cfg)
+    feats = ctx.store.write_csv("csv/customer_features", ctx.compute_features(_kept(dated)))
     prof = ctx.store.write_csv("csv/segment_profile", profile.segment_profile(feats))
     ctx.store.write_csv("csv/retention_playbook", playbook.retention_playbook(prof, ctx.playbook))
     return feats
@@ -199,12 +206,6 @@ def rfm_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("v_rfm")
 
 
-def _features_before(ctx: RunContext, time: dt.datetime) -> DataFrame:
-    """The feature table as it stood at ``time``: computed from the lines dated before it."""
-    feats, _ = ctx.compute_features(ctx.lines.filter(F.col("invoice_date") < tracking.timestamp(time)))
-    return feats
-
-
 # ---- business queries -----------------------------------------------------
 
 def loyalty_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +270,7 @@ def promo_season_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MIGRATION_CUTOFF) -> DataFrame:
     """Segment moves from the features at the cutoff to the features of all lines."""
     ctx = _ctx(spark, data_dir)
-    before = _features_before(ctx, cutoff)
+    before = ctx.features_before(cutoff)
     now = ctx.features()
     moved = now.select("customer_id", F.col("segment").alias("to_segment"), "monetary").join(
         before.select("customer_id", F.col("segment").alias("from_segment")), "customer_id", "left")
@@ -294,9 +295,10 @@ def report_backfill(spark: SparkSession, data_dir: str, report_dates: Iterable[d
     Each date is a table of its own, so a rerun replaces only the dates it names.
     """
     ctx = _ctx(spark, data_dir)
+    ctx.dated_invoices()  # every date starts from them
 
     def write(date: dt.date) -> DataFrame:
-        feats = _features_before(ctx, dt.datetime.combine(date, dt.time()))
+        feats = ctx.features_before(dt.datetime.combine(date, dt.time()))
         report = tracking.segment_report(feats, ctx.playbook).select(F.lit(date).alias("report_date"), "*")
         return ctx.store.write(f"segment_report/{date}", report, partitions=1)
     # Most steps of one date are short, so a few dates share the cluster.
@@ -307,12 +309,50 @@ def report_backfill(spark: SparkSession, data_dir: str, report_dates: Iterable[d
     return reduce(DataFrame.unionAll, written)
 
 
+def _segments_of(ctx: RunContext, dates: Iterable[dt.date]) -> DataFrame:
+    ctx.dated_invoices()
+    with ThreadPoolExecutor(BACKFILL_AT_ONCE) as pool:
+        found = list(pool.map(ctx.segments_at, sorted(set(dates))))
+    if not found:
+        raise ValueError("name at least one report date")
+    return reduce(DataFrame.unionAll, found)
+
+
+def segment_history(spark: SparkSession, data_dir: str, report_dates: Iterable[dt.date] = BACKFILL_DATES) -> DataFrame:
+    """Dated periods of every customer's segment over the report dates, written as the history table."""
+    ctx, dates = _ctx(spark, data_dir), sorted(set(report_dates))
+    return ctx.store.write("segment_history", history.segment_periods(_segments_of(ctx, dates)), tag=f"{dates[-1]:%Y%m%d}")
+
+
+def extend_segment_history(spark: SparkSession, data_dir: str, report_date: dt.date) -> DataFrame:
+    """Add a later report date to the stored history; only that date's segments are computed."""
+    ctx, tag = _ctx(spark, data_dir), f"{report_date:%Y%m%d}"
+    last = ctx.store.current_tag("segment_history")
+    if last is None or tag <= last:
+        raise ValueError(f"the stored history ends at {last}, so it can't be extended by {report_date}")
+    periods = history.extended(ctx.store.read("segment_history"), ctx.segments_at(report_date), report_date)
+    return ctx.store.write("segment_history", periods, tag=tag)
+
+
+def revenue_by_segment_in_force(spark: SparkSession, data_dir: str,
+                                report_dates: Iterable[dt.date] = BACKFILL_DATES) -> DataFrame:
+    """Monthly revenue by the segment each customer was in when buying."""
+    ctx = _ctx(spark, data_dir)
+    return history.revenue_by_segment_in_force(ctx.clean(), history.segment_periods(_segments_of(ctx, report_dates)))
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by country, month and value tier with every subtotal."""
+    ctx = _ctx(spark, data_dir)
+    return history.revenue_subtotals(ctx.clean(), ctx.features())
+
+
 def success_metrics(spark: SparkSession, data_dir: str, start: dt.datetime = PLAN_START) -> DataFrame:
     """The retention plan's metrics over the 90 days from ``start``, against their targets."""
     ctx = _ctx(spark, data_dir)
-    at_end = _features_before(ctx, start + dt.timedelta(days=tracking.WINDOW_DAYS))
+    at_end = ctx.features_before(start + dt.timedelta(days=tracking.WINDOW_DAYS))
     summary = profile.executive_summary(at_end, profile.segment_profile(at_end))
-    return tracking.success_metrics(_features_before(ctx, start), ctx.clean(), start, summary)
+    return tracking.success_metrics(ctx.features_before(start), ctx.clean(), start, summary)
 
 
 # ---- targeting lists ------------------------------------------------------
@@ -332,7 +372,7 @@ def lost_sunset_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed playbook messages still due to each customer, with their dates."""
     ctx = _ctx(spark, data_dir)
-    base, snapshot = features.customer_base(ctx.clean(), ctx.cfg)
+    base, snapshot = features.customer_base(ctx.dated_invoices(), ctx.cfg)
     return targeting.contact_calendar(ctx.features(), base, snapshot)
 
 
@@ -460,10 +500,14 @@ def priority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return playbook.priority_matrix(ctx.profile(), ctx.playbook)
 
 
-def sunset_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sunset steps dated from the snapshot day of the current export."""
+def sunset_impact(spark: SparkSession, data_dir: str, start_date: dt.date | None = None) -> DataFrame:
+    """Sunset steps dated from ``start_date``, or else from the snapshot day of the current export.
+
+    Without sales there is no such day, and the steps have no date.
+    """
     ctx = _ctx(spark, data_dir)
-    start = dt.date.fromisoformat(ctx.snapshot()[:10])
+    snapshot = ctx.snapshot() if start_date is None else None
+    start = dt.date.fromisoformat(snapshot[:10]) if snapshot else start_date
     return playbook.sunset_impact(ctx.schedule, ctx.profile(), start)
 
 
@@ -507,6 +551,48 @@ def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.monthly_rfm_snapshots(clean, *SNAPSHOT_MONTHS)
 
 
+# ---- when and what customers buy --------------------------------------------
+
+def _all_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept lines of both exports."""
+    ctx = _ctx(spark, data_dir)
+    return ctx.clean(invoices.as_export_names(_all_typed(ctx)))
+
+
+def _purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _kept(purchases.purchase_days(_all_clean(spark, data_dir)))
+
+
+def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who have waited longer than their own usual gap between purchases."""
+    return purchases.overdue_customers(_purchase_days(spark, data_dir))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active within the last 90 days, for every date, with those joining and dropping out."""
+    return purchases.active_customers(_purchase_days(spark, data_dir))
+
+
+def customer_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers not yet lapsed by days since their first purchase."""
+    return purchases.customer_survival_curve(_purchase_days(spark, data_dir))
+
+
+def shopping_episodes(spark: SparkSession, data_dir: str, gap_days: int = 7) -> DataFrame:
+    """Purchases of a customer that lie at most ``gap_days`` apart, merged into episodes."""
+    return purchases.shopping_episodes(_all_clean(spark, data_dir), gap_days)
+
+
+def net_revenue_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue less returns, each booked to the month of the purchase it reverses."""
+    return purchases.net_revenue_by_purchase_month(_all_clean(spark, data_dir))
+
+
+def product_rules(spark: SparkSession, data_dir: str, min_support: float = 0.03, min_confidence: float = 0.5) -> DataFrame:
+    """Rules from products in a basket to one more product."""
+    return baskets.product_rules(_ctx(spark, data_dir).clean(), min_support, min_confidence)
+
+
 # ---- approximate, sampled and learned -------------------------------------
 
 def approx_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_audit_counts(lines):
 
 
 def test_base_features(lines):
-    base, snapshot = features.customer_base(cleaning.clean_lines(lines))
+    base, snapshot = features.customer_base(features.dated_invoices(cleaning.clean_lines(lines)))
     assert snapshot.startswith("2011-12-10 12:50:00")
     got = {r["customer_id"]: r for r in base.collect()}
     assert sorted(got) == [1, 2, 3, 5, 6]
@@ -63,7 +63,7 @@ def test_base_features(lines):
 
 
 def test_scores_and_segments(lines):
-    base, _ = features.customer_base(cleaning.clean_lines(lines))
+    base, _ = features.customer_base(features.dated_invoices(cleaning.clean_lines(lines)))
     feats = {r["customer_id"]: r for r in
              scoring.score_customers(base, scoring.load_rules(None)).collect()}
     expect = {1: ("High", 1, "354", "Loyal Customers"), 2: ("High", 1, "515", "Potential Loyalists"),
