@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import EXACT
 from ..session import checkpoint_dir
-from .features import customer_base
+from .features import customer_base, dated_invoices
 from .tracking import timestamp
 
 
@@ -70,8 +70,7 @@ def _churn_inputs(frame: DataFrame) -> DataFrame:
         "log_tenure": F.log1p("tenure_days"), "log_items": F.log1p("n_items")})
 
 
-def churn_propensity(clean: DataFrame, cutoff: dt.datetime, label_days: int = 92,
-                     base_builder=None) -> DataFrame:
+def churn_propensity(clean: DataFrame, cutoff: dt.datetime, label_days: int = 92) -> DataFrame:
     """Score each pre-cutoff customer's chance of making no further purchase.
 
     Only lines dated before the cutoff are read.  The model learns from an
@@ -79,7 +78,7 @@ def churn_propensity(clean: DataFrame, cutoff: dt.datetime, label_days: int = 92
     against who bought nothing from there to the cutoff.  It then scores the
     behaviour up to the cutoff itself.
     """
-    build = base_builder or customer_base
+    build = lambda lines: customer_base(dated_invoices(lines))
     at = lambda time: F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
     known = clean.filter(F.col("invoice_date") < at(cutoff))
     earlier = at(cutoff - dt.timedelta(days=label_days))

@@ -624,11 +624,30 @@ def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datet
 
 # ---- incremental and streaming --------------------------------------------
 
-def customer_base_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the current export day by day of loading into stored customer totals."""
+def _loaded_since(ctx: RunContext, since: dt.date | None) -> DataFrame:
+    return ctx.lines if since is None else ctx.lines.filter(
+        F.col("loaded_at") >= tracking.timestamp(dt.datetime.combine(since, dt.time())))
+
+
+def customer_base_upsert(spark: SparkSession, data_dir: str, since: dt.date | None = None) -> DataFrame:
+    """Merge the current export day by day of loading into stored customer totals.
+
+    Lines loaded before ``since`` are neither read nor compared with what is stored.
+    """
     ctx = _ctx(spark, data_dir)
-    log = upsert.CustomerTotalsLog(spark, ctx.store, "customer_base_upsert", ctx.cfg)
-    return upsert.upsert_by_load_day(log, ctx.lines)
+    log = upsert.CustomerTotalsLog(spark, ctx.store, "customer_base", ctx.cfg)
+    return upsert.upsert_by_load_day(log, _loaded_since(ctx, since))
+
+
+def customer_base_compaction(spark: SparkSession, data_dir: str, since: dt.date | None = None) -> DataFrame:
+    """Fold all load days into the stored base of invoices, with the customer table up to date, and return the base."""
+    ctx = _ctx(spark, data_dir)
+    log = upsert.CustomerTotalsLog(spark, ctx.store, "customer_base", ctx.cfg)
+    upsert.log_load_days(log, _loaded_since(ctx, since))
+    log.fold()
+    return log.invoices().select(
+        "customer_id", "invoice", "is_return", "first_time", "last_time", "lines", "quantity",
+        F.col("revenue").cast("double").alias("revenue"), "is_promo", F.col("last_batch").try_cast("date").alias("last_load_day"))
 
 
 def _stream_root(ctx: RunContext, name: str) -> str:
@@ -643,6 +662,14 @@ def streaming_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines.customer_totals_stream(stream, log, _stream_root(ctx, "customer_rfm"))
 
 
+def streaming_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for customers who bought nothing for 90 days, from the line stream, late lines included."""
+    ctx = _ctx(spark, data_dir)
+    state = stream_lines.lapse_alert_state(spark, ctx.store)
+    stream = stream_lines.table_stream(spark, input_path(data_dir, "invoice_lines"))
+    return stream_lines.lapse_alert_stream(stream, state, _stream_root(ctx, "lapse_alerts"), ctx.cfg)
+
+
 def streaming_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed line with its status: kept lines and quarantine, exactly once."""
     ctx = _ctx(spark, data_dir)

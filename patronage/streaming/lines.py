@@ -6,13 +6,15 @@ has arrived and stops, and a rerun with the same checkpoint picks up only new
 files.  Late lines are never dropped: no watermark discards state.
 
 * clean lines go to two exactly-once file sinks, kept lines and quarantine;
-* customer totals, hourly sales and cohort activity merge each micro-batch
-  into versioned state (``foreachBatch``) keyed by the batch id.
+* customer totals, hourly sales, cohort activity and lapse alerts merge each
+  micro-batch into versioned state (``foreachBatch``) keyed by stream and batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -21,6 +23,7 @@ from ..config import DEFAULT_CONFIG, ModelConfig
 from ..functions.numeric import EXACT
 from ..operators import cleaning, cohorts
 from ..operators.upsert import CustomerTotalsLog
+from ..session import checkpoint_dir
 from ..sources.store import _fs
 from .state import MergeState
 
@@ -53,17 +56,35 @@ def table_stream(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"{path} does not exist")
     if not fs.getFileStatus(table).isDirectory():
         return line_stream(spark, table.getParent().toString(), table.getName())
-    names = (file.getPath().getName() for file in fs.listStatus(table))
-    if not any(name.endswith(".parquet") for name in names):
-        raise FileNotFoundError(f"{path} holds no Parquet file")
-    return line_stream(spark, path)
+    files = fs.listFiles(table, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return line_stream(spark, path)
+    raise FileNotFoundError(f"{path} holds no Parquet file")
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(writer, checkpoint: str) -> str:
+    """Process what has arrived; returns the stream's own id, which lasts as long as its checkpoint."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query.id
+
+
+def _merge_batches(stream: DataFrame, state, checkpoint: str, merge) -> None:
+    """Run ``merge(batch, batch_key)`` for each micro-batch on the state that belongs to this stream."""
+    followed = []
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        if not followed:
+            metadata = "".join(r.value for r in batch.sparkSession.read.text(f"{checkpoint}/metadata").collect())
+            followed.append(json.loads(metadata)["id"])
+            state.follow(followed[0])
+        merge(batch, f"epoch-{epoch_id:012d}")
+    stream_id = _run(stream.writeStream.foreachBatch(each), checkpoint)
+    if not followed:  # nothing new has arrived
+        state.follow(stream_id)
 
 
 def clean_line_stream(stream: DataFrame, clean_path: str, quarantine_path: str,
@@ -87,9 +108,7 @@ def customer_totals_stream(stream: DataFrame, log: CustomerTotalsLog, checkpoint
     A micro-batch replayed after a restart carries the same epoch id, finds
     its batch already logged and adds nothing.
     """
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        log.merge(batch, f"epoch-{epoch_id:012d}")
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    _merge_batches(stream, log, checkpoint, log.merge)
     return log.publish()
 
 
@@ -133,9 +152,7 @@ def hourly_sales_result(state: MergeState) -> DataFrame:
 def hourly_sales_stream(stream: DataFrame, state: MergeState, checkpoint: str,
                         cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hourly sale totals by invoice time, revised as late lines arrive."""
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_hourly_batch(state, batch, f"epoch-{epoch_id}", cfg)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    _merge_batches(stream, state, checkpoint, lambda batch, key: merge_hourly_batch(state, batch, key, cfg))
     return hourly_sales_result(state)
 
 
@@ -162,7 +179,46 @@ def cohort_activity_result(state: MergeState) -> DataFrame:
 
 
 def cohort_activity_stream(stream: DataFrame, state: MergeState, checkpoint: str) -> DataFrame:
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_cohort_batch(state, batch, f"epoch-{epoch_id}")
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    _merge_batches(stream, state, checkpoint, lambda batch, key: merge_cohort_batch(state, batch, key))
     return cohort_activity_result(state)
+
+
+ALERT = "customer_id bigint, last_purchase timestamp_ntz, lapsed_at timestamp_ntz, returned_at timestamp_ntz"
+LAPSE_SCHEMAS = {"sales": "customer_id bigint, time timestamp_ntz", "alerts": ALERT,
+                 "events": "customer_id bigint, last_purchase timestamp_ntz, event string, batch_key string"}
+
+
+def lapse_alert_state(spark: SparkSession, store, name: str = "lapse_alert_state") -> MergeState:
+    return MergeState(spark, store, name, LAPSE_SCHEMAS)
+
+
+def merge_lapse_batch(state: MergeState, lines: DataFrame, batch_key: str, cfg: ModelConfig = DEFAULT_CONFIG,
+                      lapse_days: int = 90) -> None:
+    """Add a batch's sale times, and raise or withdraw the alerts that they or the time passed have changed.
+
+    The state keeps each time at which a customer bought once, all alerts in
+    force, and every alert raised or withdrawn with the batch that did it.
+    """
+    if batch_key in state.merged_batches():
+        return
+    new = cleaning.sale_lines(cleaning.clean_lines(lines, cfg)).select("customer_id", F.col("invoice_date").alias("time"))
+    checkpoint_dir(state.spark)
+    sales = state.part("sales").unionByName(new).distinct().checkpoint()
+    present = sales.agg(F.max("time").cast("string")).first()[0]
+    following = F.lead("time").over(Window.partitionBy("customer_id").orderBy("time"))
+    lapse = F.col("time") + F.make_dt_interval(F.lit(lapse_days))
+    alerts = sales.select("customer_id", F.col("time").alias("last_purchase"), lapse.alias("lapsed_at"),
+                          following.alias("returned_at")).filter(
+        (F.col("lapsed_at") < F.lit(present).cast("timestamp_ntz")) &
+        (F.col("returned_at").isNull() | (F.col("returned_at") > F.col("lapsed_at")))).checkpoint()
+    before, key = state.part("alerts"), ["customer_id", "last_purchase"]
+    changes = [one.join(other, key, "left_anti").select(*key, F.lit(event).alias("event"), F.lit(batch_key).alias("batch_key"))
+               for one, other, event in ((alerts, before, "raised"), (before, alerts, "withdrawn"))]
+    state.commit({"sales": sales, "alerts": alerts,
+                  "events": state.part("events").unionByName(changes[0]).unionByName(changes[1])}, batch_key)
+
+
+def lapse_alert_stream(stream: DataFrame, state: MergeState, checkpoint: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Alerts in force for customers who bought nothing for 90 days, by the latest sale of anyone."""
+    _merge_batches(stream, state, checkpoint, lambda batch, key: merge_lapse_batch(state, batch, key, cfg))
+    return state.part("alerts")

@@ -19,9 +19,14 @@ class MergeState:
     """Named parts of one state, read and replaced together."""
 
     def __init__(self, spark: SparkSession, store: TableStore, name: str, schemas: dict[str, str]):
-        self.spark, self.store, self.name = spark, store, name
+        self.spark, self.store, self.root = spark, store, name
         self.schemas = {**schemas, "batches": BATCHES}
-        self.version = store.current_path(name)
+        self.follow()
+
+    def follow(self, stream_id: str = "") -> None:
+        """Use the state that belongs to one stream; one that starts anew reads everything again, and so starts its own."""
+        self.name = f"{self.root}/{stream_id}".rstrip("/")
+        self.version = self.store.current_path(self.name)
         self._merged = None
 
     def part(self, part: str) -> DataFrame:

@@ -11,7 +11,7 @@ import shutil
 import pytest
 from compare import diff
 from patronage.operators import cleaning, features, models
-from patronage.operators.upsert import CustomerTotalsLog, upsert_by_load_day
+from patronage.operators.upsert import CustomerTotalsLog, log_load_days, upsert_by_load_day
 from patronage.plans import jobs
 from patronage.sources.store import SchemaMismatch, TableStore, store_for
 from patronage.streaming import lines as stream_lines
@@ -112,7 +112,7 @@ def test_a_commit_cut_short_is_merged_again(spark, tmp_path):
     lines = spark.createDataFrame(ROWS, SCHEMA)
     log = CustomerTotalsLog(spark, TableStore(spark, str(tmp_path)), "totals")
     upsert_by_load_day(log, lines.filter("loaded_at < '2023-11-02'"))
-    left = tmp_path / "totals" / "log" / "v99999999999999999999-leftover"
+    left = next(tmp_path.glob("totals/*/log")) / "v99999999999999999999-leftover"
     (left / "invoices").mkdir(parents=True)  # a version without its marker
     (left / "batches").mkdir()
     assert diff(upsert_by_load_day(log, lines).collect(), _expected(spark)) == []
@@ -145,3 +145,78 @@ def test_churn_scores_ignore_lines_from_the_cutoff_on(spark, sf0001):
         (r[0], round(r[1], 9)) for r in models.churn_propensity(lines, jobs.CHURN_CUTOFF).collect())
     before = clean.filter(f"invoice_date < '{jobs.CHURN_CUTOFF}'")
     assert scores(clean) == scores(before)
+
+
+def _base_rows(log):
+    return sorted(map(str, log.invoices().drop("last_batch").collect()))
+
+
+def test_folded_days_stay_exact_however_they_are_grouped(spark, tmp_path):
+    lines = spark.createDataFrame(ROWS, SCHEMA)
+    whole = CustomerTotalsLog(spark, TableStore(spark, str(tmp_path / "a")), "base")
+    upsert_by_load_day(whole, lines)
+    log = CustomerTotalsLog(spark, TableStore(spark, str(tmp_path / "b")), "base")
+    for until in ("2023-11-02", "2023-11-02 11:00", "2023-11-05", "2023-11-05"):  # the second joins lines to a folded day
+        log_load_days(log, lines.filter(f"loaded_at < '{until}'"))
+        log.fold()
+        assert log._waiting() == []
+    assert _base_rows(log) == _base_rows(whole)
+    assert diff(log.publish().collect(), _expected(spark)) == []
+    split = {r.invoice: r for r in log.invoices().collect()}["1"]
+    assert (split.lines, split.quantity, float(split.revenue), split.is_promo, split.last_batch) == (2, 3, 10.0, True, "2023-11-02")
+
+
+def test_a_merge_after_folding_reads_only_new_days(spark, tmp_path):
+    lines = spark.createDataFrame(ROWS, SCHEMA)
+    log = CustomerTotalsLog(spark, TableStore(spark, str(tmp_path)), "base")
+    log_load_days(log, lines.filter("loaded_at < '2023-11-03'"))
+    log.fold()
+    shutil.rmtree(next(tmp_path.glob("base/*/log")))  # the log is no longer needed
+    log_load_days(log, lines.filter("loaded_at >= '2023-11-03'"))
+    assert len(log._waiting()) == 1
+    left = next(tmp_path.glob("base/*/base")) / "v99999999999999999999-leftover"
+    (left / "invoices").mkdir(parents=True)  # a fold that was stopped before its marker
+    assert diff(log.publish().collect(), _expected(spark)) == []
+    log.fold()
+    assert diff(log.compute().collect(), _expected(spark)) == []
+
+
+def test_a_day_with_other_lines_of_the_same_number_is_corrected(spark, tmp_path):
+    log = CustomerTotalsLog(spark, TableStore(spark, str(tmp_path)), "base")
+    wrong = [(*r[:6], 8 if r[0] == "1" else r[6], *r[7:]) for r in ROWS]
+    upsert_by_load_day(log, spark.createDataFrame(wrong, SCHEMA))
+    log.fold()
+    assert diff(upsert_by_load_day(log, spark.createDataFrame(ROWS, SCHEMA)).collect(), _expected(spark)) == []
+
+
+def test_a_stream_that_starts_anew_gives_complete_results(spark, tmp_path):
+    src = tmp_path / "landing"
+    src.mkdir()
+    _stage(spark, str(src))
+    store = TableStore(spark, str(tmp_path / "store"))
+    stream = lambda: stream_lines.line_stream(spark, str(src), "lines-*.parquet", 1)
+    first = None
+    for checkpoint in ("one", "two"):  # the second has no checkpoint, but the same store
+        got = [sorted(map(str, x.collect())) for x in (
+            stream_lines.customer_totals_stream(stream(), CustomerTotalsLog(spark, store, "t"), f"{tmp_path}/{checkpoint}/a"),
+            stream_lines.hourly_sales_stream(stream(), stream_lines.hourly_sales_state(spark, store), f"{tmp_path}/{checkpoint}/b"),
+            stream_lines.cohort_activity_stream(stream(), stream_lines.cohort_activity_state(spark, store), f"{tmp_path}/{checkpoint}/c"))]
+        first = first or got
+        assert got == first
+
+
+def test_lapse_alerts_are_raised_once_and_withdrawn_by_late_lines(spark, tmp_path):
+    sale = lambda customer, day: (str(day), "A", "x", 1, T("2023-01-01 10:00") + dt.timedelta(days=day), 1.0, customer, "K", None)
+    state = stream_lines.lapse_alert_state(spark, TableStore(spark, str(tmp_path)))
+    batches = [[sale(1, 0), sale(2, 0), sale(3, 0)], [sale(2, 90)], [sale(2, 91), sale(2, 91)], [sale(3, 50), sale(1, 200)]]
+    for k, rows in enumerate([*batches, batches[3]]):
+        stream_lines.merge_lapse_batch(state, spark.createDataFrame(rows, SCHEMA), f"b{min(k, 3)}")
+    events = sorted((r.batch_key, r.customer_id, r.last_purchase.timetuple().tm_yday - 1, r.event) for r in state.part("events").collect())
+    assert events == [("b2", 1, 0, "raised"), ("b2", 3, 0, "raised"), ("b3", 2, 91, "raised"), ("b3", 3, 0, "withdrawn"),
+                      ("b3", 3, 50, "raised")]
+    alerts = {(r.customer_id, r.last_purchase.timetuple().tm_yday - 1): r for r in state.part("alerts").collect()}
+    assert set(alerts) == {(1, 0), (2, 91), (3, 50)}
+    assert alerts[1, 0].returned_at == sale(1, 200)[4] and alerts[2, 91].returned_at is None
+    other = stream_lines.lapse_alert_state(spark, TableStore(spark, str(tmp_path / "other")))
+    stream_lines.merge_lapse_batch(other, spark.createDataFrame(sum(batches[::-1], []), SCHEMA), "all")
+    assert sorted(other.part("alerts").collect()) == sorted(state.part("alerts").collect())
