@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (backoff_lm, chunked_bpe, decontamination, language_id, line_crf, passage_dedup,
-               quality_neighbours, sequence_files, simhash, toxicity_cnn)
+               quality_neighbours, sequence_files, simhash, suffix_dedup, toxicity_cnn)
 from .tokens import default_tokenizer
 
 END_OF_DOCUMENT = 1
@@ -105,3 +105,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of 3-word shingles at most two bits apart."""
     return simhash.simhash_groups(table(spark, data_dir, "documents"), shingle_words=3)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds too."""
+    return suffix_dedup.without_repeated_strings(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s.past - s.first).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
