@@ -17,19 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from .batches import saved, utf8
+from .batches import utf8
 
 LENGTH = 50
 ANCHOR = 24
 BLOCK_BYTES = 4 << 20
 # Blocks for each task that compares them; anchors are dealt out to as many tasks as there is text.
-BLOCKS_PER_PART = 4
+BLOCKS_PER_PART = 2
 CHUNK = 1 << 16  # bytes hashed at once, so that numpy works in the processor's cache
-LOCAL = -1  # marks what a block has settled by itself
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(24).integers(0, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -99,25 +99,20 @@ def _repeated(texts: np.ndarray, begins: np.ndarray, counts: np.ndarray, owner:
     if not len(each):
         return np.zeros(0, bool)
     place = begins[each] + np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
-    strings = np.lib.stride_tricks.sliding_window_view(texts, length)[place]
-    order = np.argsort(np.ascontiguousarray(strings).view(f"S{length}")[:, 0], kind="stable")
-    sorted_strings = strings[order]
-    differs = sorted_strings[1:] != sorted_strings[:-1]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
-    found = np.zeros(len(each), bool)
+    strings = np.lib.stride_tricks.sliding_window_view(texts, length)[place].view(f"S{length}")[:, 0]
+    order = np.argsort(strings, kind="stable")
+    strings = strings[order]
     # Shorter matches don't count, so the search for smaller owners ends where less is shared.
-    found[order] = previous_factors(owner[each][order], np.where(common == length, length, 0)) >= length
+    common = np.where(strings[1:] == strings[:-1], length, 0)
+    found = np.zeros(len(each), bool)
+    found[order] = previous_factors(owner[each][order], common) >= length
     return found
 
 
 def _text_hashes(texts: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each of the texts from ``begins`` to ``ends``."""
-    powers = np.cumprod(np.full(int((ends - begins).max(initial=0)) + 1, _MIX), dtype=np.uint64)
-    lengths = ends - begins
-    flat = np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    parts = _BYTES[texts[flat]] * powers[within]
-    return (np.add.reduceat(parts, np.cumsum(lengths) - lengths) if len(parts) else parts) ^ lengths.astype(np.uint64)
+    whole = memoryview(texts)
+    return np.fromiter((xxhash.xxh3_64_intdigest(whole[a:b]) for a, b in zip(begins.tolist(), ends.tolist())), np.uint64, len(begins))
 
 
 def _first_of(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -218,10 +213,10 @@ def _spans(first: np.ndarray, last: np.ndarray, length: int) -> bytes:
 
 
 def _neighbourhoods(blocks: DataFrame, parts: int, length: int) -> DataFrame:
-    """What surrounds each anchor that occurs again, dealt out by anchor, and what a block has settled alone.
+    """What surrounds each anchor that occurs again, dealt out by anchor.
 
     Of equal surroundings in a block only those of the smallest id go out: the
-    others repeat them.
+    others repeat them.  These are settled and travel along in a row without anchors.
     """
     names = ["part", "block", "anchors", "owners", "firsts", "sizes", "texts"]
 
@@ -242,7 +237,7 @@ def _neighbourhoods(blocks: DataFrame, parts: int, length: int) -> DataFrame:
                 anchor, first, last, owner = (x[shared[which]] for x in (anchor, first, last, owner))
                 same = _first_of(_text_hashes(held.text, first, last + length), owner)
                 repeats = owner > owner[same]
-                rows = [(LOCAL, block, None, None, _spans(first[repeats], last[repeats], length), None, None)]
+                rows = [(block % parts, block, None, None, _spans(first[repeats], last[repeats], length), None, None)]
                 chosen = np.flatnonzero(~repeats)
                 chosen = chosen[np.argsort(anchor[chosen] % np.uint64(parts), kind="stable")]
                 edges = np.searchsorted(anchor[chosen] % np.uint64(parts), np.arange(parts + 1, dtype=np.uint64))
@@ -256,12 +251,17 @@ def _neighbourhoods(blocks: DataFrame, parts: int, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int32(), pa.int64(), *[pa.binary()] * 5))], names=names)
     marked = blocks.join(_again(blocks, parts, length), "block", "left").select("block", "ids", "sizes", "text", "again")
-    return saved(marked.mapInArrow(compute, "part int, block bigint, " + ", ".join(f"{n} binary" for n in names[2:])))
+    return marked.mapInArrow(compute, "part int, block bigint, " + ", ".join(f"{n} binary" for n in names[2:]))
 
 
 def _removed(rows: DataFrame, length: int) -> DataFrame:
     """(block, spans): what an earlier document holds too, from all neighbourhoods of the same anchors."""
     def compare(table: pa.Table) -> pa.Table:
+        settled = table.filter(table["anchors"].is_null())
+        table = table.filter(table["anchors"].is_valid())
+        alone = pa.table({"block": settled["block"], "spans": settled["firsts"]})
+        if not table.num_rows:
+            return alone
         columns = table.to_pydict()
         blocks = np.array(columns["block"])
         anchor = np.frombuffer(b"".join(columns["anchors"]), np.uint64)
@@ -290,10 +290,9 @@ def _removed(rows: DataFrame, length: int) -> DataFrame:
         order = np.argsort(home, kind="stable")
         edges = np.searchsorted(home[order], np.arange(len(blocks) + 1))
         spans = [_spans(low[order[a:b]], high[order[a:b]], length) for a, b in zip(edges, edges[1:])]
-        return pa.table({"block": table["block"], "spans": pa.array(spans, pa.binary())})
-    across = rows.filter(F.col("part") != LOCAL).groupBy("part").applyInArrow(compare, "block bigint, spans binary")
-    alone = rows.filter(F.col("part") == LOCAL).select("block", F.col("firsts").alias("spans"))
-    return alone.unionAll(across).filter(F.octet_length("spans") > 0).groupBy("block").agg(F.collect_list("spans").alias("spans"))
+        return pa.concat_tables([alone, pa.table({"block": table["block"], "spans": pa.array(spans, pa.binary())})])
+    found = rows.groupBy("part").applyInArrow(compare, "block bigint, spans binary").filter(F.octet_length("spans") > 0)
+    return found.groupBy("block").agg(F.collect_list("spans").alias("spans"))
 
 
 def without_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
