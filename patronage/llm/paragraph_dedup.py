@@ -239,7 +239,7 @@ def without_repeats(docs: DataFrame, repeats: DataFrame, id_column: str = "doc_i
     """
     cuts = repeats.filter("not kept").groupBy(
         F.col(id_column).alias("cut_id"), F.col("version").alias("cut_version")).agg(
-        F.collect_list(F.struct("first_word", "n_words")).alias("cuts"))
+        F.collect_list(F.struct("first_word", "n_words")).alias("cut_spans"))
     names, column = docs.columns, docs.columns.index(text_column)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,4 +251,5 @@ def without_repeats(docs: DataFrame, repeats: DataFrame, id_column: str = "doc_i
             left = [whole or bool(text.strip()) for text, whole in zip(texts, cuts.is_null().to_pylist())]
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(left, pa.bool_()))
     same = F.col(id_column).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_column) == F.col("cut_version"))
-    return docs.join(cuts, same, "left").select(*docs.columns, "cuts").mapInArrow(compute, docs.schema)
+    # The documents may have columns named like these.
+    return docs.join(cuts, same, "left").select(*(docs[c] for c in names), cuts["cut_spans"]).mapInArrow(compute, docs.schema)

@@ -59,19 +59,30 @@ def _runs(texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _halves(texts: DataFrame, min_words: int) -> DataFrame:
-    """(version, halves): the smallest halves of each text, once for each place where they stand."""
+    """(id, version, halves): the smallest halves of each text with the first run for each place where they stand."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            row, _, _, half = _runs(utf8(part.column(1)), min_words)
+            row, first, _, half = _runs(utf8(part.column(2)), min_words)
             place = np.arange(len(row))
             new = np.ones(len(row), bool)
             new[1:] = (row[1:] != row[:-1]) | (half[1:] != half[:-1])
             # One place is the smallest of so many runs at most; a longer stretch has equal halves in several places.
             chosen = (place - np.maximum.accumulate(np.where(new, place, 0))) % (min_words // 2 + 1) == 0
             ends = np.searchsorted(row[chosen], np.arange(part.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(signed(half[chosen])))], names=["version", "halves"])
-    return texts.select("version", "text").mapInArrow(compute, "version bigint, halves array<bigint>")
+            found = pa.StructArray.from_arrays([pa.array(signed(half[chosen])), pa.array(first[chosen], pa.int32())], ["half", "first"])
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)],
+                                             names=["id", "version", "halves"])
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "version", "text").mapInArrow(
+        compute, f"id {kind}, version bigint, halves array<struct<half:bigint,first:int>>")
+
+
+def _within(cuts: list[dict] | None, first: np.ndarray, size: int) -> np.ndarray:
+    """Whether each run of ``size`` words from ``first`` touches one of the spans ``cuts``."""
+    touched = np.zeros(len(first), bool)
+    for cut in cuts or ():
+        touched |= (first < cut["first_word"] + cut["n_words"]) & (first + size > cut["first_word"])
+    return touched
 
 
 def _candidates(texts: DataFrame, min_words: int) -> DataFrame:
@@ -80,24 +91,35 @@ def _candidates(texts: DataFrame, min_words: int) -> DataFrame:
         for part in slices(batches):
             row, first, whole, half = _runs(utf8(part.column(1)), min_words)
             again = np.isin(signed(half), part.column(2).flatten().to_numpy(zero_copy_only=False))
+            edges = np.searchsorted(row, np.arange(part.num_rows + 1))
+            for k, cuts in enumerate(part.column(3).to_pylist()):
+                if cuts:
+                    again[edges[k]:edges[k + 1]] &= ~_within(cuts, first[edges[k]:edges[k + 1]], min_words)
             yield pa.RecordBatch.from_arrays([
                 part.column(0).take(pa.array(row[again])), pa.array(first[again], pa.int32()),
                 pa.array(signed(whole[again]))], names=["number", "first", "run"])
-    return texts.select("number", "text", "halves").mapInArrow(compute, "number bigint, first int, run bigint")
-
-
-def _numbered(texts: DataFrame, min_words: int) -> DataFrame:
-    """(id, version, halves, number) of the texts that hold a half which occurs again."""
-    halves = saved(_halves(texts, min_words).filter("size(halves) > 0")).select(
-        "version", F.explode("halves").alias("half"))
+    return texts.select("number", "text", "halves", "cuts").mapInArrow(compute, "number bigint, first int, run bigint")
+
+
+def _numbered(texts: DataFrame, gone: DataFrame, min_words: int) -> DataFrame:
+    """(id, version, halves, cuts, number) of the texts that hold a half which occurs again in what isn't ``gone``."""
+    cuts = gone.groupBy("id", "version").agg(F.collect_list(F.struct("first_word", "n_words")).alias("cuts"))
+    key = F.expr("found.id <=> gone.id and found.version = gone.version")
+    found = _halves(texts, min_words).filter("size(halves) > 0").alias("found").join(cuts.alias("gone"), key, "left").select(
+        # A half may stand for several runs, so it goes only where even the last of them lies in the same cut.
+        "found.id", "found.version", "cuts", F.expr(f"""filter(halves, h -> not exists(coalesce(cuts, array()), c ->
+            h.first >= c.first_word and h.first + {min_words + min_words // 2} <= c.first_word + c.n_words))""").alias("halves"))
+    found = saved(found)
+    halves = found.select("id", "version", F.explode("halves.half").alias("half"))
     again = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    wanted = halves.join(again, "half").groupBy("version").agg(F.collect_set("half").alias("halves"))
-    return saved(texts.select("id", "version").distinct().join(wanted, "version").orderBy("id", "version")
-                 .withColumn("number", F.monotonically_increasing_id()))
+    wanted = halves.join(again, "half").groupBy("id", "version").agg(F.collect_set("half").alias("halves"))
+    distinct = found.select("id", "version", "cuts").dropDuplicates(["id", "version"]).alias("one")
+    return saved(wanted.alias("all").join(distinct, F.expr("all.id <=> one.id and all.version = one.version")).select(
+        "all.*", "cuts").orderBy("id", "version").withColumn("number", F.monotonically_increasing_id()))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      min_words: int = MIN_WORDS) -> DataFrame:
+                      min_words: int = MIN_WORDS, gone: DataFrame | None = None) -> DataFrame:
     """Every passage of at least ``min_words`` words that also stands earlier in the corpus.
 
     Words are separated by white space and compared after lower-casing A-Z; the
@@ -107,10 +129,16 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     kept row, the first occurrence, which covers all that its copies repeat.
     Copies that overlap their own first occurrence, as in one word said over and
     over, don't count, and neither do rows that repeat both id and text.
+
+    Words in the spans of ``gone`` (id_column, version, first_word, n_words)
+    are taken as removed already: they are no passage and no first occurrence.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                         F.xxhash64(text_column).alias("version"))
-    numbered = _numbered(texts, min_words)
+    if gone is None:
+        gone = docs.sparkSession.createDataFrame([], f"id {texts.schema['id'].dataType.simpleString()}, version bigint, "
+                                                     "first_word int, n_words int")
+    numbered = _numbered(texts, gone.withColumnRenamed(id_column, "id"), min_words)
     owner = numbered.withColumnRenamed("id", "owner").withColumnRenamed("version", "owner_version")
     runs = _candidates(texts.join(owner, F.col("id").eqNullSafe(F.col("owner")) & (
         F.col("version") == F.col("owner_version"))), min_words)
@@ -145,8 +173,10 @@ def all_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Repeated paragraphs, exact or nearly so, and passages repeated word for word anywhere.
 
     The columns are those of repeated_paragraphs; paragraph is null for a
-    passage.  Both keep the first occurrence in the same order, so what one
-    cuts always stands earlier, and no text is lost from all of its places.
+    passage.  Passages are searched in what the removed paragraphs leave, so
+    the first occurrence of a passage always stays.
     """
-    return repeated_paragraphs(docs, id_column, text_column, min_words).unionByName(
-        repeated_passages(docs, id_column, text_column, min_words), allowMissingColumns=True)
+    paragraphs = saved(repeated_paragraphs(docs, id_column, text_column, min_words))
+    gone = paragraphs.filter("not kept").select(id_column, "version", "first_word", "n_words")
+    return paragraphs.unionByName(
+        repeated_passages(docs, id_column, text_column, min_words, gone), allowMissingColumns=True)

@@ -66,3 +66,13 @@ def test_repeated_rows_and_empty_tables(docs_of):
     line = " ".join(f"v{i}" for i in range(45))
     assert repeated_passages(docs_of([(1, line), (1, line), (None, None)])).count() == 0
     assert repeated_passages(docs_of([])).count() == 0
+
+
+def test_a_passage_first_held_by_a_removed_paragraph_stays_once(docs_of):
+    """The second text goes as a near copy of the first, so what it adds must stay where it stands next."""
+    rng = random.Random(8)
+    common, added = _words(rng, 400), _words(rng, 45)
+    docs = docs_of([(1, " ".join(common)), (2, " ".join(common + added)), (3, " ".join(_words(rng, 50) + added)),
+                    (4, " ".join(_words(rng, 60) + added))])
+    left = {r.doc_id: r.text for r in without_repeats(docs, all_repeats(docs)).collect()}
+    assert set(left) == {1, 3, 4} and [" ".join(added) in left[k] for k in (1, 3, 4)] == [False, True, False]

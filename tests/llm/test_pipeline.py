@@ -1,5 +1,9 @@
 """Stages of the corpus pipeline on rows made up for the test."""
 
+import random
+
+import pytest
+
 import corpus_pipeline
 
 
@@ -13,3 +17,42 @@ def test_one_of_each_group_with_repeated_rows_and_nulls(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, text, "en"), (3, other, "en"), (4, None, "en")]
     assert corpus_pipeline.one_of_each_group(spark, docs.limit(0), "").count() == 0
+
+
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score double, cuts string"
+
+
+def _folder(spark, path, rows, items):
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
+    return str(path)
+
+
+def test_all_stages_on_odd_rows(spark, tmp_path):
+    """Copies, a leak, nulls, texts under one id and columns that clash with the stages' own."""
+    rng = random.Random(9)
+    letters = {"en": "abcdefgh", "xx": "stuvwxyz"}
+
+    def text(lang, n=60):
+        return " ".join("".join(rng.choice(letters[lang]) for _ in range(rng.randrange(3, 8))) for _ in range(n))
+    leak, passage = text("en", 20), text("en", 50)
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["en", "xx"] * 40)]
+    rows += [(100, rows[0][1], "en"), (101, f"{text('en')} {leak} {text('en')}", "en"), (102, None, "en"), (103, "", None),
+             (104, f"{text('en')} {passage} {text('en')}", None), (105, f"{text('en', 30)} {passage} {text('en', 40)}", "en"),
+             (None, text("xx"), "xx"), (None, rows[3][1], "xx"), (106, text("en"), "en"), (106, text("xx"), "xx"), rows[5], rows[5]]
+    folder = _folder(spark, tmp_path / "in", [(*r, "s", None, 0.5, "x") for r in rows], [("b", leak), (None, None)])
+    docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder).checkpoint()
+        kept[name] = docs
+        assert name == "BPE encoding and decoding" or docs.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+    ids = sorted(r.doc_id if r.doc_id is not None else -1 for r in docs.collect())
+    assert ids == [-1, *range(80), 104, 105, 106, 106]
+    texts = {r.doc_id: r.text for r in kept["benchmark decontamination"].collect()}
+    assert passage in texts[104] and passage not in texts[105] and texts[7] == rows[7][1]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, None, None, None, None, None)]])
+def test_nothing_to_keep(spark, tmp_path, rows):
+    folder = _folder(spark, tmp_path / "in", rows, [])
+    assert corpus_pipeline.run(spark, folder).count() == 0
