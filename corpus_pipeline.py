@@ -15,21 +15,32 @@ from patronage.llm import decontamination, language_id, paragraph_dedup, passage
 from patronage.session import checkpoint_dir
 
 
+# A column of its own for joins inside a stage.
+KEY = "_document_key_"
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is clear; those without a letter or with an unclear one go."""
-    found = language_id.identify(docs, language_id.train(docs), keep=tuple(docs.columns))
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
+    # Numbered names, as the documents may have columns named like the prediction's.
+    plain = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))
+    found = language_id.identify(plain, language_id.train(docs), plain.columns[docs.columns.index("text")],
+                                 keep=tuple(plain.columns))
+    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(
+        plain.columns).toDF(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat both id and text one stays.  A document without an id goes,
-    as later stages find documents by their ids.
+    Of rows that repeat both id and text one stays.  Documents without an id come
+    after all others: one stays if its group has no document with an id.
     """
-    first = simhash.simhash_groups(docs, shingle_words=3).filter("doc_id = component_id").groupBy("doc_id").count()
-    single = docs.join(first.filter("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(first.filter("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    stand_in = F.pmod(F.xxhash64("text"), F.lit(2 ** 61)) + F.lit(2 ** 62)
+    keyed = docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("bigint"), stand_in))
+    first = simhash.simhash_groups(keyed, KEY, shingle_words=3).filter(f"{KEY} = component_id").groupBy(KEY).agg(
+        F.count("*").alias("_rows_"))
+    single = keyed.join(first.filter("_rows_ = 1"), KEY, "left_semi")
+    repeated = keyed.join(first.filter("_rows_ > 1"), KEY, "left_semi").dropDuplicates([KEY, "text"])
     return single.select(docs.columns).unionAll(repeated.select(docs.columns))
 
 
@@ -41,9 +52,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.contamination(docs, queries.table(spark, data_dir, "benchmark"))
-    leaks = found.filter("n_hit > 0").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn(KEY, F.xxhash64("doc_id", "text"))  # also tells apart texts that share an id or have none
+    found = decontamination.contamination(keyed.select(F.col(KEY).alias("doc_id"), "text"),
+                                          queries.table(spark, data_dir, "benchmark"))
+    leaks = found.filter("n_hit > 0").select(F.col("id").alias(KEY)).distinct()
+    return keyed.join(leaks, KEY, "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
