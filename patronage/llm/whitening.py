@@ -25,6 +25,8 @@ from .batches import saved, slices
 # Sizes relative to the largest that count as nothing: a vector that the earlier ones span, a direction without spread.
 SPANNED = 1e-12
 NO_SPREAD = 1e-10
+# Bytes of vectors that a task reads in each pass.
+TASK_BYTES = 64 << 20
 
 
 @dataclass
@@ -153,6 +155,9 @@ def fit_whitening(vectors: DataFrame, components: int = 16) -> tuple[DataFrame,
     if len({r.n for r in sums}) > 1:
         raise ValueError("the vectors differ in length")
     centre = Centre(sums[0].n, [int(r.s) for r in sums])
+    # The passes are many and short, so tasks are no more than cores, unless the vectors need more to fit into memory.
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, centre.n * len(sums) * 8 // TASK_BYTES)
+    fit = fit.coalesce(tasks)
     directions, values = bidiagonalise(fit, centre, min(components, len(sums)))
     spread = values > NO_SPREAD * max(values[0], 1e-300)
     directions, variances = directions[:, spread], values[spread] ** 2 / centre.n
