@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,18 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), total).first())
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Callable[[DataFrame], DataFrame] = saved) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); component is its smallest node.
 
     Alternates the large-star and small-star steps: each hooks the neighbours
     of a node to the smallest node around it, until only stars remain.  Both
     steps are a minimum per node, which Spark combines before the shuffle, and
     a join back, whose skewed partitions Spark splits.  Self-loops and null
-    ends are ignored, so a graph without links gives an empty result.
+    ends are ignored, so a graph without links gives an empty result.  ``save``
+    computes the links of each round once and keeps them.
     """
-    links = saved(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-                  .filter("a is not null and b is not null and high > low").distinct())
+    links = save(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+                 .filter("a is not null and b is not null and high > low").distinct())
     state = _state(links)
     while state[0]:
         around = links.selectExpr("low as node", "high as other").unionAll(
@@ -36,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "high").select(
             F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"))
-        links = saved(small.unionAll(lowest.select("high", F.col("least").alias("low"))).distinct())
+        links = save(small.unionAll(lowest.select("high", F.col("least").alias("low"))).distinct())
         before, state = state, _state(links)
         if state == before:
             break

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import saved, signed, slices, utf8
+from .batches import signed, slices, stored, utf8
 from .components import connected_components
 
 SHINGLE_WORDS = 5
@@ -133,14 +133,14 @@ def _links(paragraphs: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
         "content", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter(
         "low < high")
-    members = saved(keyed.join(shared, "band"))
-    texts = saved(_texts(docs, min_words).join(members.select("content").distinct(), "content")
+    members = stored(keyed.join(shared, "band"))
+    texts = stored(_texts(docs, min_words).join(members.select("content").distinct(), "content")
                   .groupBy("content").agg(F.first("words").alias("words")))
     to_pivots = members.selectExpr("content as a", "explode(array(low, high)) as b").filter("a <> b").selectExpr(
         "least(a, b) as a", "greatest(a, b) as b").distinct()
-    links = saved(_verified(to_pivots, texts))
+    links = stored(_verified(to_pivots, texts))
 
-    clusters = connected_components(links).withColumnRenamed("node", "content")
+    clusters = connected_components(links, stored).withColumnRenamed("node", "content")
     placed = members.select("band", "content").join(clusters, "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
     divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
@@ -173,7 +173,7 @@ def _possible_pairs(contents: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("spread", "shingle"))).alias("shingles"))
     sketch = [f"""aggregate(shingles, 0L, (bits, x) -> if((shiftright(x.shingle, 6) & {SKETCH_WORDS - 1}) = {k},
         bits ^ shiftleft(1L, int(x.shingle & 63)), bits)) as sketch{k}""" for k in range(SKETCH_WORDS)]
-    early = saved(ordered.selectExpr(
+    early = stored(ordered.selectExpr(
         "content", "component", "size(shingles) as n", *sketch,
         f"posexplode(slice(shingles, 1, size(shingles) - int(ceil({SIMILARITY} * size(shingles) - 1e-9)) + 1)) as (place, x)")
         .filter("x.spread > 1").withColumn("shingle", F.col("x.shingle")).drop("x"))
@@ -203,8 +203,8 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                          F.xxhash64(text_column).alias("version"))
-    found = saved(_paragraphs(chosen, min_words))
-    clusters = connected_components(_links(found, chosen, min_words)).withColumnRenamed("node", "content")
+    found = stored(_paragraphs(chosen, min_words))
+    clusters = connected_components(_links(found, chosen, min_words), stored).withColumnRenamed("node", "content")
     placed = found.drop("bands").join(clusters, "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
     place = F.struct("id", "version", "paragraph")

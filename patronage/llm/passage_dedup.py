@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .batches import saved, signed, slices, utf8
+from .batches import signed, slices, stored, utf8
 from .paragraph_dedup import repeated_paragraphs
 
 MIN_WORDS = 40
@@ -109,12 +109,12 @@ def _numbered(texts: DataFrame, gone: DataFrame, min_words: int) -> DataFrame:
         # A half may stand for several runs, so it goes only where even the last of them lies in the same cut.
         "found.id", "found.version", "cuts", F.expr(f"""filter(halves, h -> not exists(coalesce(cuts, array()), c ->
             h.first >= c.first_word and h.first + {min_words + min_words // 2} <= c.first_word + c.n_words))""").alias("halves"))
-    found = saved(found)
+    found = stored(found)
     halves = found.select("id", "version", F.explode("halves.half").alias("half"))
     again = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
     wanted = halves.join(again, "half").groupBy("id", "version").agg(F.collect_set("half").alias("halves"))
     distinct = found.select("id", "version", "cuts").dropDuplicates(["id", "version"]).alias("one")
-    return saved(wanted.alias("all").join(distinct, F.expr("all.id <=> one.id and all.version = one.version")).select(
+    return stored(wanted.alias("all").join(distinct, F.expr("all.id <=> one.id and all.version = one.version")).select(
         "all.*", "cuts").orderBy("id", "version").withColumn("number", F.monotonically_increasing_id()))
 
 
@@ -140,8 +140,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                                                      "first_word int, n_words int")
     numbered = _numbered(texts, gone.withColumnRenamed(id_column, "id"), min_words)
     owner = numbered.withColumnRenamed("id", "owner").withColumnRenamed("version", "owner_version")
-    runs = _candidates(texts.join(owner, F.col("id").eqNullSafe(F.col("owner")) & (
-        F.col("version") == F.col("owner_version"))), min_words)
+    runs = stored(_candidates(texts.join(owner, F.col("id").eqNullSafe(F.col("owner")) & (
+        F.col("version") == F.col("owner_version"))), min_words))
     earliest = runs.groupBy("run").agg(F.min(F.struct("number", "first")).alias("source"), F.count("*").alias("n"))
     copies = runs.join(earliest.filter("n > 1"), "run").selectExpr(
         "number", "first", "source.number as source", "source.first as place").filter(
@@ -149,14 +149,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     # Runs that follow one another and come from one text make up a passage.
     order = F.dense_rank().over(Window.partitionBy("number", "source").orderBy("first"))
-    spans = saved(copies.withColumn("stretch", F.col("first") - order).groupBy("number", "source", "stretch").agg(
+    spans = stored(copies.withColumn("stretch", F.col("first") - order).groupBy("number", "source", "stretch").agg(
         F.min("first").alias("first"), F.max("first").alias("last"),
         F.min("place").alias("low"), F.max("place").alias("high")))
     # Copies whose originals share a run are copies of one passage.
     originals = spans.select("source", "low", "high").distinct()
     by_place = Window.partitionBy("source").orderBy("low", "high")
     before = F.max("high").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    named = saved(originals.withColumn("begin", F.when(before.isNull() | (F.col("low") > before), F.col("low")))
+    named = stored(originals.withColumn("begin", F.when(before.isNull() | (F.col("low") > before), F.col("low")))
                   .withColumn("begin", F.max("begin").over(by_place))
                   .withColumn("component", F.xxhash64("source", "begin")))
     kept = named.groupBy("source", "component").agg(F.min("low").alias("first"), F.max("high").alias("last")).select(
@@ -176,7 +176,7 @@ def all_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     passage.  Passages are searched in what the removed paragraphs leave, so
     the first occurrence of a passage always stays.
     """
-    paragraphs = saved(repeated_paragraphs(docs, id_column, text_column, min_words))
+    paragraphs = stored(repeated_paragraphs(docs, id_column, text_column, min_words))
     gone = paragraphs.filter("not kept").select(id_column, "version", "first_word", "n_words")
     return paragraphs.unionByName(
         repeated_passages(docs, id_column, text_column, min_words, gone), allowMissingColumns=True)
