@@ -1,45 +1,36 @@
 """Language-model scores with stupid backoff, from n-gram counts of the whole corpus.
 
-Words and word pairs are counted in tables partitioned by hash; the counts are
-joined back to the n-grams of every document and summed up per document.
-Documents travel in blocks that name each of their n-grams once, so a pair that
-every document has costs one entry a block, and no task gets more than its share.
+Documents travel in blocks that count each of their n-grams once. Spark adds the
+counts up in tables partitioned by the n-gram's hash, joins the totals back to the
+blocks that hold the n-gram, and each block sums up the scores of its documents. An
+n-gram that every document has costs one row a block, so no task gets more than its share.
 
 The corpus is scored against itself: an occurrence is left out of the counts
-that judge it, so a word pair met nowhere else backs off to the word alone.
+that judge it, so an n-gram met nowhere else backs off to a shorter one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .batches import saved, slices, utf8
+from .batches import signed, slices, stored, utf8
 
 BACKOFF = 0.4
 BLOCK_WORDS = 1_500_000  # a task closes a block of documents once it has so many words
-PART_NGRAMS = 2_000_000  # entries of a count table that are added up at once
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Integers as compressed bytes, all lowest bytes first, so that small values take little room."""
-    raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, kind: type = np.uint64) -> np.ndarray:
-    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents (id, text) in blocks: ids, words by number, hash of each number, and text lengths."""
+    """Documents (id, text) in blocks: ids, words by number, hash of each number, and words per text."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,18 +38,16 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
-            lengths = np.array([len(w) for w in words], np.uint64)
-            every = pa.concat_arrays(ids)
+            lengths = np.array([len(w) for w in words], np.int32)
             return pa.RecordBatch.from_arrays([
-                pa.ListArray.from_arrays(pa.array([0, len(every)], pa.int32()), every),
-                *(pa.array([_packed(x)], pa.binary()) for x in (np.concatenate(words), hashes, lengths)),
-                pa.array([size], pa.int64())], names=["ids", "words", "hashes", "lengths", "size"])
+                _one_list(pa.concat_arrays(ids)), *(_one_list(pa.array(x)) for x in (np.concatenate(words), signed(hashes), lengths)),
+            ], names=["ids", "words", "hashes", "lengths"])
 
         for part in slices(batches):
             ids.append(part.column(0))
             for text in utf8(part.column(1)):
                 found = text.split()
-                words.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.uint32, len(found)))
+                words.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int32, len(found)))
                 size += len(found)
             if size >= BLOCK_WORDS:
                 yield block()
@@ -66,96 +55,86 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if words:
             yield block()
 
-    blocks = docs.mapInArrow(compute, f"ids array<{kind}>, words binary, hashes binary, lengths binary, size bigint")
-    return saved(blocks.withColumn("block", F.monotonically_increasing_id()))
-
+    blocks = docs.mapInArrow(compute, f"ids array<{kind}>, words array<int>, hashes array<bigint>, lengths array<int>")
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-class _Ngrams:
-    """The distinct words and word pairs of a block, and where its pairs stand."""
 
-    def __init__(self, words: bytes, hashes: bytes, lengths: bytes):
-        text, names = _unpacked(words, np.uint32), _unpacked(hashes)
-        self.lengths = _unpacked(lengths).astype(np.int64)
-        follows = np.ones(len(text), bool)
-        follows[np.cumsum(self.lengths)[self.lengths > 0] - 1] = False  # no pair spans two documents
-        before = np.flatnonzero(follows)
-        self.n_words = len(names)
-        codes, self.pair_of, pair_counts = np.unique(
-            text[before].astype(np.uint64) * np.uint64(max(1, len(names))) + text[before + 1],
-            return_inverse=True, return_counts=True)
-        self.first, self.second = (x.astype(np.int64) for x in np.divmod(codes, np.uint64(max(1, len(names)))))
-        pairs = names[self.first] * np.uint64(0x9E3779B97F4A7C15) + names[self.second]
-        pairs = (pairs ^ pairs >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        keys = np.concatenate([names, pairs])
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.counts = np.concatenate([np.bincount(text, minlength=len(names)), pair_counts])[self.order].astype(np.uint64)
+def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Of the one block given: how many words of its text precede each word, and hashes of the n-grams ending there.
 
-
-def _count_tables(blocks: DataFrame, parts: int) -> DataFrame:
-    """(block, part, totals): corpus counts of each block's n-grams, in the order of their hashes.
-
-    Each of ``parts`` tables holds one range of hashes.
+    The k-th array holds those of k + 1 words; an entry counts where at least k words precede.
     """
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, hashes, lengths = (block[name][0].values.to_numpy() for name in ("words", "hashes", "lengths"))
+    before = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found = [hashes.view(np.uint64)[words]]
+    for _ in range(1, order):
+        longer = found[-1].copy()
+        longer[1:] = found[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + found[0][1:]
+        found.append((longer ^ longer >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9))
+    return before, found
+
+
+def _shared_counts(blocks: DataFrame, order: int) -> DataFrame:
+    """(block, ngram, total): corpus counts of each block's n-grams that other blocks have as well."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in slices(batches, 1):
-            found = _Ngrams(*(row.column(k)[0].as_py() for k in range(1, 4)))
-            part = (found.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            present, starts = np.unique(part, return_index=True)
-            ends = [*starts[1:], len(part)]
-            steps = [np.diff(found.keys[a:b], prepend=np.uint64(0)) for a, b in zip(starts, ends)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(present), row.column(0)[0].as_py(), np.int64)), pa.array(present.astype(np.int64)),
-                pa.array(map(_packed, steps), pa.binary()),
-                pa.array((_packed(found.counts[a:b]) for a, b in zip(starts, ends)), pa.binary()),
-            ], names=["block", "part", "steps", "counts"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in table["steps"].to_pylist()]
-        counts = np.concatenate([_unpacked(x) for x in table["counts"].to_pylist()])
-        _, same = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(same, weights=counts)[same].astype(np.uint64)
-        ends = np.cumsum([len(k) for k in keys])[:-1]
-        return pa.table({"block": table["block"], "part": table["part"],
-                         "totals": pa.array(map(_packed, np.split(totals, ends)), pa.binary())})
-
-    rows = blocks.select("block", "words", "hashes", "lengths").mapInArrow(
-        entries, "block bigint, part bigint, steps binary, counts binary")
-    return rows.groupBy("part").applyInArrow(add_up, "block bigint, part bigint, totals binary")
-
-
-def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Mean log score per word pair of every whole text, by counts over all of ``docs``.
-
-    Words are runs of anything but ASCII white space, lower-cased.  For the pair
-    (v, w) the score is (c(vw) - 1) / (c(v) - 1), or, if no other place has the
-    pair, 0.4 (c(w) - 1) / N with at least one count.  Returns the id, n_pairs
+            before, found = _ngrams(row, order)
+            for k, hashes in enumerate(found):
+                ngrams, counts = np.unique(hashes[before >= k], return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(ngrams), row["block"][0].as_py())), pa.array(signed(ngrams)), pa.array(counts),
+                ], names=["block", "ngram", "n"])
+
+    counted = blocks.select("block", "words", "hashes", "lengths").mapInArrow(count, "block bigint, ngram bigint, n bigint")
+    totals = counted.withColumn("total", F.sum("n").over(Window.partitionBy("ngram")))
+    return stored(totals.filter("total > n").select("block", "ngram", "total"))
+
+
+def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = 2) -> DataFrame:
+    """Mean log score per word of every whole text, by counts over all of ``docs``.
+
+    Words are runs of anything but ASCII white space, lower-cased.  Each word but a
+    text's first is scored by the ``order`` - 1 words before it, or as many as there are.
+    For the words v before w the score is (c(vw) - 1) / (c(v) - 1); if no other place
+    has vw, it is 0.4 times the score with v's first word left out.  A word alone has
+    (c(w) - 1) / N, with at least one count.  Returns the id, n_pairs (words scored)
     and score; a text of fewer than two words, or null, has no pair and a null
     score.  Repeated rows are scored each on its own, other columns are ignored,
     and an empty table gives an empty result.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     blocks = _blocks(docs.select(F.col(id_column).alias("id"), F.lower(text_column).alias("text")))
-    total = blocks.agg(F.sum("size")).first()[0] or 1
+    n_words = blocks.agg(F.sum(F.size("words").cast("bigint"))).first()[0] or 1
     kind = docs.schema[id_column].dataType.simpleString()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in slices(batches, 1):
-            found = _Ngrams(*(row.column(k)[0].as_py() for k in range(1, 4)))
-            seen = np.zeros(len(found.keys))
-            if answers := row.column(4)[0].as_py():
-                seen[found.order] = np.concatenate([_unpacked(x["totals"]) for x in sorted(answers, key=lambda x: x["part"])])
-            others = np.maximum(seen[:found.n_words] - 1, 1)
-            pairs = seen[found.n_words:]
-            logs = np.log(np.where(pairs > 1, np.maximum(pairs - 1, 1) / others[found.first],
-                                   BACKOFF * others[found.second] / total))
-            n_pairs = np.maximum(found.lengths - 1, 0)
-            owner = np.repeat(np.arange(len(n_pairs)), n_pairs)
-            sums = np.bincount(owner, weights=logs[found.pair_of], minlength=len(n_pairs))
-            yield pa.RecordBatch.from_arrays([
-                row.column(0).flatten(), pa.array(n_pairs),
-                pa.array(sums / np.maximum(n_pairs, 1), mask=n_pairs == 0)], names=["id", "n_pairs", "score"])
-
-    answers = _count_tables(blocks, math.ceil(total / PART_NGRAMS)).groupBy("block").agg(
-        F.collect_list(F.struct("part", "totals")).alias("answers"))
-    return blocks.join(answers, "block", "left").select("ids", "words", "hashes", "lengths", "answers").mapInArrow(
+    def score(block: pa.Table, shared: pa.Table) -> pa.Table:
+        before, found = _ngrams(block.combine_chunks(), order)
+        known = shared["ngram"].to_numpy().view(np.uint64)
+        by_hash = np.argsort(known)
+        known, totals = known[by_hash], shared["total"].to_numpy()[by_hash]
+        scores = shorter = None
+        for k, hashes in enumerate(found):
+            ngrams, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            if k:  # entries that reach over a text's start are no n-grams
+                counts = np.bincount(which[before >= k], minlength=len(ngrams))
+            place = np.searchsorted(known, ngrams)
+            inside = np.flatnonzero(place < len(known))
+            same = inside[known[place[inside]] == ngrams[inside]]
+            counts[same] = totals[place[same]]
+            others = (counts - 1)[which]
+            if k == 0:
+                scores = np.maximum(others, 1) / n_words
+            else:
+                context = np.maximum(np.roll(shorter, 1), 1)
+                scores = np.where(before < k, scores, np.where(others > 0, others / context, BACKOFF * scores))
+            shorter = others
+        lengths = block["lengths"][0].values.to_numpy()
+        n_pairs = np.maximum(lengths - 1, 0).astype(np.int64)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        sums = np.bincount(owner, weights=np.where(before > 0, np.log(scores), 0), minlength=len(lengths))
+        return pa.table({"id": block["ids"][0].values, "n_pairs": n_pairs,
+                         "score": pa.array(sums / np.maximum(n_pairs, 1), mask=n_pairs == 0)})
+
+    return blocks.groupBy("block").cogroup(_shared_counts(blocks, order).groupBy("block")).applyInArrow(
         score, f"id {kind}, n_pairs bigint, score double").withColumnRenamed("id", id_column)
