@@ -12,9 +12,11 @@ that judge it, so an n-gram met nowhere else backs off to a shorter one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from .batches import signed, slices, stored, utf8
 
 BACKOFF = 0.4
 BLOCK_WORDS = 1_500_000  # a task closes a block of documents once it has so many words
+PASSES = 2  # n-grams are counted in so many passes, a share of the hashes in each, so that less is on disk at once
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -30,7 +33,10 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents (id, text) in blocks: ids, words by number, hash of each number, and words per text."""
+    """Documents (id, text) in blocks: ids, words by number, hash of each number, and words per text.
+
+    The numbers are compressed, all lowest bytes first, as they are shuffled once.
+    """
     kind = docs.schema["id"].dataType.simpleString()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,9 +44,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
-            lengths = np.array([len(w) for w in words], np.int32)
+            raw = np.concatenate(words).view(np.uint8).reshape(-1, 4).T.tobytes()
             return pa.RecordBatch.from_arrays([
-                _one_list(pa.concat_arrays(ids)), *(_one_list(pa.array(x)) for x in (np.concatenate(words), signed(hashes), lengths)),
+                _one_list(pa.concat_arrays(ids)), pa.array([pa.compress(raw, "zstd", asbytes=True)], pa.binary()),
+                _one_list(pa.array(signed(hashes))), _one_list(pa.array(np.array([len(w) for w in words], np.int32))),
             ], names=["ids", "words", "hashes", "lengths"])
 
         for part in slices(batches):
@@ -55,39 +62,58 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if words:
             yield block()
 
-    blocks = docs.mapInArrow(compute, f"ids array<{kind}>, words array<int>, hashes array<bigint>, lengths array<int>")
+    blocks = docs.mapInArrow(compute, f"ids array<{kind}>, words binary, hashes array<bigint>, lengths array<int>")
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Of the one block given: how many words of its text precede each word, and hashes of the n-grams ending there.
+class _Ngrams:
+    """N-grams of one length that end at the places ``ends`` of a block; each different one has a number."""
+
+    def __init__(self, ends: np.ndarray, hashes: np.ndarray):
+        self.ends = ends
+        self.hashes, self.number, self.counts = np.unique(hashes, return_inverse=True, return_counts=True)
 
-    The k-th array holds those of k + 1 words; an entry counts where at least k words precede.
-    """
-    words, hashes, lengths = (block[name][0].values.to_numpy() for name in ("words", "hashes", "lengths"))
-    before = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    found = [hashes.view(np.uint64)[words]]
-    for _ in range(1, order):
-        longer = found[-1].copy()
-        longer[1:] = found[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + found[0][1:]
-        found.append((longer ^ longer >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9))
-    return before, found
+
+def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Iterator[_Ngrams]:
+    """Of the one block given, first its words, then its pairs of words, up to ``order`` words."""
+    lengths, names = (block[name][0].values.to_numpy() for name in ("lengths", "hashes"))
+    size = int(lengths.sum())
+    raw = pa.decompress(block["words"][0].as_py(), 4 * size, "zstd", asbytes=True)
+    words = names.view(np.uint64)[np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()]
+    before = np.arange(size) - np.repeat(np.cumsum(lengths) - lengths, lengths)  # words before this one in its text
+    ends, hashes = np.arange(size), words
+    yield _Ngrams(ends, hashes)
+    for n in range(1, order):
+        whole = np.full(size, 0, np.uint64)
+        whole[ends] = hashes
+        ends = np.flatnonzero(before >= n)
+        hashes = whole[ends - 1] * np.uint64(0x9E3779B97F4A7C15) + words[ends]
+        hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        yield _Ngrams(ends, hashes)
 
 
 def _shared_counts(blocks: DataFrame, order: int) -> DataFrame:
-    """(block, ngram, total): corpus counts of each block's n-grams that other blocks have as well."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in slices(batches, 1):
-            before, found = _ngrams(row, order)
-            for k, hashes in enumerate(found):
-                ngrams, counts = np.unique(hashes[before >= k], return_counts=True)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(ngrams), row["block"][0].as_py())), pa.array(signed(ngrams)), pa.array(counts),
-                ], names=["block", "ngram", "n"])
+    """Corpus counts of each block's n-grams that other blocks have as well, by their numbers in the block.
+
+    (block, words, numbers, totals), a row for each length of n-gram and pass; the lists go together.
+    """
+    def share(part: int) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in slices(batches, 1):
+                for words, found in enumerate(_ngrams(row, order), 1):
+                    mine = np.flatnonzero(found.hashes % np.uint64(PASSES) == part)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(mine), row["block"][0].as_py())), pa.array(np.full(len(mine), words, np.int32)),
+                        pa.array(mine.astype(np.int32)), pa.array(signed(found.hashes[mine])), pa.array(found.counts[mine]),
+                    ], names=["block", "words", "number", "ngram", "n"])
+
+        counted = blocks.select("block", "words", "hashes", "lengths").mapInArrow(
+            count, "block bigint, words int, number int, ngram bigint, n bigint")
+        totals = counted.withColumn("total", F.sum("n").over(Window.partitionBy("ngram")))
+        return stored(totals.filter("total > n").groupBy("block", "words").agg(
+            F.collect_list("number").alias("numbers"), F.collect_list("total").alias("totals")))
 
-    counted = blocks.select("block", "words", "hashes", "lengths").mapInArrow(count, "block bigint, ngram bigint, n bigint")
-    totals = counted.withColumn("total", F.sum("n").over(Window.partitionBy("ngram")))
-    return stored(totals.filter("total > n").select("block", "ngram", "total"))
+    return reduce(DataFrame.unionAll, map(share, range(PASSES)))
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = 2) -> DataFrame:
@@ -105,34 +131,27 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if order < 2:
         raise ValueError("order must be at least 2")
     blocks = _blocks(docs.select(F.col(id_column).alias("id"), F.lower(text_column).alias("text")))
-    n_words = blocks.agg(F.sum(F.size("words").cast("bigint"))).first()[0] or 1
+    n_words = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda n, x: n + x))).first()[0] or 1
     kind = docs.schema[id_column].dataType.simpleString()
 
     def score(block: pa.Table, shared: pa.Table) -> pa.Table:
-        before, found = _ngrams(block.combine_chunks(), order)
-        known = shared["ngram"].to_numpy().view(np.uint64)
-        by_hash = np.argsort(known)
-        known, totals = known[by_hash], shared["total"].to_numpy()[by_hash]
-        scores = shorter = None
-        for k, hashes in enumerate(found):
-            ngrams, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            if k:  # entries that reach over a text's start are no n-grams
-                counts = np.bincount(which[before >= k], minlength=len(ngrams))
-            place = np.searchsorted(known, ngrams)
-            inside = np.flatnonzero(place < len(known))
-            same = inside[known[place[inside]] == ngrams[inside]]
-            counts[same] = totals[place[same]]
-            others = (counts - 1)[which]
-            if k == 0:
+        scores = context = None
+        for words, found in enumerate(_ngrams(block, order), 1):
+            for row in slices(shared.filter(pc.field("words") == words).to_batches(), 1):
+                found.counts[row["numbers"].flatten().to_numpy()] = row["totals"].flatten().to_numpy()
+            others = (found.counts - 1)[found.number]
+            if words == 1:
                 scores = np.maximum(others, 1) / n_words
             else:
-                context = np.maximum(np.roll(shorter, 1), 1)
-                scores = np.where(before < k, scores, np.where(others > 0, others / context, BACKOFF * scores))
-            shorter = others
+                scores[found.ends] = np.where(others > 0, others / np.maximum(context[found.ends - 1], 1),
+                                              BACKOFF * scores[found.ends])
+            context = np.zeros(len(scores))
+            context[found.ends] = others
         lengths = block["lengths"][0].values.to_numpy()
         n_pairs = np.maximum(lengths - 1, 0).astype(np.int64)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        sums = np.bincount(owner, weights=np.where(before > 0, np.log(scores), 0), minlength=len(lengths))
+        logs = np.log(scores)
+        logs[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0  # a text's first word isn't scored
+        sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), weights=logs, minlength=len(lengths))
         return pa.table({"id": block["ids"][0].values, "n_pairs": n_pairs,
                          "score": pa.array(sums / np.maximum(n_pairs, 1), mask=n_pairs == 0)})
 
