@@ -7,11 +7,14 @@ reads it from Parquet.  All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import decontamination, language_id, paragraph_dedup, passage_dedup, queries, simhash
+from patronage.llm import chunked_bpe, decontamination, language_id, paragraph_dedup, passage_dedup, queries, simhash
+from patronage.llm.batches import stored
 from patronage.session import checkpoint_dir
 
 
@@ -73,12 +76,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir``; each result is kept as Parquet."""
+def _kept(spark: SparkSession, data_dir: str, stages: list) -> Iterator[tuple[str, DataFrame]]:
+    """The documents in ``data_dir``, then the result of each stage, kept as Parquet."""
     folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = queries.table(spark, data_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
+    yield "documents", docs
+    for number, (name, stage) in enumerate(stages):
         path = f"{folder}/stage-{number}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``data_dir``."""
+    *_, (_, result) = _kept(spark, data_dir, STAGES)
+    return result
+
+
+def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens at the start and after each filtering stage, by language and source.
+
+    Languages are those that the documents state; missing languages and sources are
+    groups of their own.  A group of which nothing is left has no row for that stage.
+    """
+    reports, lengths = [], None
+    for step, (name, docs) in enumerate(_kept(spark, data_dir, STAGES[:-1])):
+        hashed = docs.select(F.xxhash64("text").alias("hash"), "text", "lang", "source")
+        if lengths is None or name == "substring dedup":  # the other stages leave texts as they are
+            lengths = stored(chunked_bpe.encode(hashed, queries.tokenizer_json(), "hash").groupBy("hash").agg(
+                F.max(F.octet_length("ids") / 4).cast("long").alias("tokens")))
+        # Copies are counted before the join, so that a text with very many of them is few rows.
+        copies = hashed.groupBy("hash", "lang", "source").agg(F.count("*").alias("documents"))
+        reports.append(copies.join(lengths, "hash").groupBy("lang", "source").agg(
+            F.sum("documents").alias("documents"), F.sum(F.col("documents") * F.col("tokens")).alias("tokens"),
+        ).select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "lang", "source", "documents", "tokens"))
+    return reduce(DataFrame.unionAll, reports)
