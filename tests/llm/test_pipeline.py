@@ -1,10 +1,13 @@
 """Stages of the corpus pipeline on rows made up for the test."""
 
 import random
+from collections import defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from patronage.llm import queries
 
 
 def test_one_of_each_group_with_repeated_rows_and_nulls(spark):
@@ -56,3 +59,28 @@ def test_all_stages_on_odd_rows(spark, tmp_path):
 def test_nothing_to_keep(spark, tmp_path, rows):
     folder = _folder(spark, tmp_path / "in", rows, [])
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_token_budget_counts_what_each_stage_leaves(spark, tmp_path):
+    rng = random.Random(4)
+
+    def text(letters, n=50):
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randrange(3, 8))) for _ in range(n))
+    leak = text("abcdefgh", 12)
+    rows = [(i, text("abcdefgh" if i % 2 else "stuvwxyz"), "en" if i % 2 else "xx", f"s{i % 3}") for i in range(60)]
+    rows += [(70 + k, rows[1][1], "en", "s0") for k in range(5)]
+    rows += [(80, f"{text('abcdefgh')} {leak}", "en", None), (81, None, None, "s0"), (82, "", "en", "s1")]
+    folder = _folder(spark, tmp_path / "in", [(*r, None, None, None) for r in rows], [("b", leak)])
+    got = {(r.stage, r.lang, r.source): (r.documents, r.tokens) for r in corpus_pipeline.token_budget(spark, folder).collect()}
+
+    tokenizer = Tokenizer.from_str(queries.tokenizer_json())
+    want = defaultdict(lambda: (0, 0))
+    for doc_id, body, lang, source in rows:
+        tokens = len(tokenizer.encode(body or "", add_special_tokens=False).ids)
+        for stage, gone in {"documents": (), "language ID": (81, 82), "SimHash near-dedup": (81, 82, *range(70, 75)),
+                            "substring dedup": (81, 82, *range(70, 75)),
+                            "benchmark decontamination": (80, 81, 82, *range(70, 75))}.items():
+            if doc_id not in gone:
+                n, total = want[stage, lang, source]
+                want[stage, lang, source] = n + 1, total + tokens
+    assert got == dict(want)
