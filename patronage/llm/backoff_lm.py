@@ -25,7 +25,7 @@ from .batches import signed, slices, stored, utf8
 
 BACKOFF = 0.4
 BLOCK_WORDS = 1_500_000  # a task closes a block of documents once it has so many words
-PASSES = 2  # n-grams are counted in so many passes, a share of the hashes in each, so that less is on disk at once
+PASSES = 4  # n-grams are counted in so many passes, a share of the hashes in each, so that less is on disk at once
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
