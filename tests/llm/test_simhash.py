@@ -63,3 +63,9 @@ def test_empty_table_null_ids_and_repeated_rows(docs_of):
     assert simhash_groups(docs_of([])).count() == 0
     rows = simhash_groups(docs_of([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "x y z w")])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 1), (1, 1), (1, 1)]
+
+
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    edges = linked_fingerprints(spark.range(1, 2000).selectExpr("xxhash64(id) as fingerprint").distinct())
+    edges.collect()
+    assert "BroadcastExchange" not in edges._jdf.queryExecution().executedPlan().toString()
