@@ -41,3 +41,11 @@ def test_transition_rates_of_a_segment_add_up_to_one(spark, sf001):
         assert r.transition_rate == r.customers / r.from_customers
         sums[r.from_segment] = sums.get(r.from_segment, 0) + r.transition_rate
     assert len(sums) > 2 and all(abs(x - 1) < 1e-9 for x in sums.values())
+
+
+def test_scores_send_no_table_of_customers_through_the_driver(spark, sf0001, fresh_store):
+    from patronage.plans.jobs import _ctx
+    ctx = _ctx(spark, sf0001)
+    scored = ctx.compute_features(ctx.dated_invoices())
+    scored.collect()
+    assert "BroadcastHashJoin [customer_id" not in scored._jdf.queryExecution().executedPlan().toString()
