@@ -17,7 +17,9 @@ def line_quality_report(typed: DataFrame, admin_codes=ADMIN_CODES,
 
     ``repeated_rows`` is rows minus distinct rows, comparing every column but
     ``loaded_at`` with nulls equal; it comes from a grouped count, so copies
-    of a row are counted where they meet rather than collected anywhere.
+    of a row are counted where they meet rather than collected anywhere.  Rows
+    are told apart by 128 bits of hash, which take a task far less memory than
+    their texts.
     """
     ret = F.coalesce(F.col("invoice_no").startswith(return_prefix), F.lit(False))
     counts = typed.groupBy("source").agg(
@@ -32,9 +34,10 @@ def line_quality_report(typed: DataFrame, admin_codes=ADMIN_CODES,
         F.count_if(~ret & F.coalesce(F.col("unit_price") <= 0, F.lit(False))).alias("nonpositive_price"),
         F.count_if(~ret & F.coalesce(F.col("quantity") <= 0, F.lit(False))).alias("nonpositive_quantity"),
     )
-    key = ["source", "invoice_no", "stock_code", "description", "quantity", "invoice_date",
-           "unit_price", "customer_id", "country"]
-    repeats = (typed.groupBy(*key).agg(F.count(F.lit(1)).alias("c"))
+    key = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
+    missing = [F.col(c).isNull() for c in key]  # a hash passes over nulls
+    halves = [F.xxhash64(F.lit(seed), *key, *missing) for seed in (1, 2)]
+    repeats = (typed.groupBy("source", *halves).agg(F.count(F.lit(1)).alias("c"))
                .groupBy("source").agg(F.sum(F.col("c") - 1).alias("repeated_rows")))
     return (counts.join(repeats, "source", "left")
             .withColumn("repeated_rows", F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long"))
