@@ -45,8 +45,15 @@ def line_quality_report(typed: DataFrame, admin_codes=ADMIN_CODES,
 
 
 def redelivery_report(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column but ``loaded_at``, seen at least twice."""
-    per_load = lines.groupBy(*SHARED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("c"))
+    """Groups of lines equal in every column but ``loaded_at``, seen at least twice.
+
+    Most lines are delivered once.  A count by hash finds those that may have
+    copies, and only they are grouped in full.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64(*SHARED_COLUMNS))
+    repeated = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
+    per_load = (hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+                .groupBy(*SHARED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("c")))
     return (per_load.groupBy(*SHARED_COLUMNS).agg(
         F.sum("c").alias("copies"), F.count(F.lit(1)).alias("loads"),
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))

@@ -1,10 +1,10 @@
-"""Repeated lines, and what the report shuffles to find them."""
+"""Repeated and re-delivered lines, and what the reports shuffle to find them."""
 
 import datetime as dt
 
 import pytest
 
-from patronage.operators.quality import line_quality_report
+from patronage.operators.quality import line_quality_report, redelivery_report
 
 DAY = dt.datetime(2023, 5, 1)
 
@@ -27,6 +27,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_redelivery_groups_only_lines_that_may_repeat(lines):
+    report = redelivery_report(lines)
+    assert sorted((r.invoice, r.copies, r.loads, r.last_loaded_at - r.first_loaded_at) for r in report.collect()) == [
+        ("1", 3, 2, dt.timedelta(days=2)), ("3", 2, 1, dt.timedelta(0))]
+    assert "LeftSemi" in _plan(report)
+
+
 def test_repeated_rows_are_counted_without_shuffling_their_texts(lines):
     typed = lines.withColumnsRenamed({"invoice": "invoice_no", "price": "unit_price"}).selectExpr("*", "'current' as source")
     report = line_quality_report(typed)
