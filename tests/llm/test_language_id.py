@@ -1,6 +1,7 @@
 """Language identification: codes, held-out accuracy and odd texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -41,3 +42,14 @@ def test_odd_texts_and_missing_labels(spark, docs_of):
     single = fit(np.eye(2, 2048, dtype=np.float32), ["x", "x"])
     assert [(r.lang_pred, r.score) for r in identify(docs, single).collect()][-1] == ("x", 1.0)
     assert identify(docs_of([]), model).count() == 0
+
+
+def test_training_needs_no_more_memory_for_more_languages():
+    labels = [f"language {k % 8}" for k in range(4000)]
+    profiles = np.random.default_rng(2).random((len(labels), 2048), np.float32).astype(np.float16)
+    tracemalloc.start()
+    try:
+        fit(profiles, labels)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()

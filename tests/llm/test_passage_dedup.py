@@ -76,3 +76,12 @@ def test_a_passage_first_held_by_a_removed_paragraph_stays_once(docs_of):
                     (4, " ".join(_words(rng, 60) + added))])
     left = {r.doc_id: r.text for r in without_repeats(docs, all_repeats(docs)).collect()}
     assert set(left) == {1, 3, 4} and [" ".join(added) in left[k] for k in (1, 3, 4)] == [False, True, False]
+
+
+def test_repeats_are_never_broadcast(docs_of):
+    rng = random.Random(8)
+    line = " ".join(_words(rng, 60))
+    docs = docs_of([(i, f"{line}\n{' '.join(_words(rng, 50))}") for i in range(5)])
+    left = without_repeats(docs, all_repeats(docs))
+    assert sorted(r.text.count("\n") for r in left.collect()) == [0, 0, 0, 0, 1]
+    assert "BroadcastExchange" not in left._jdf.queryExecution().executedPlan().toString()

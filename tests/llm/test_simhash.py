@@ -69,3 +69,10 @@ def test_cells_of_fingerprints_are_never_broadcast(spark):
     edges = linked_fingerprints(spark.range(1, 2000).selectExpr("xxhash64(id) as fingerprint").distinct())
     edges.collect()
     assert "BroadcastExchange" not in edges._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_of_documents_are_never_broadcast(docs_of):
+    groups = simhash_groups(docs_of([(i, f"some text number {i // 2}") for i in range(200)]))
+    assert groups.count() == 200
+    groups.collect()
+    assert "BroadcastExchange" not in groups._jdf.queryExecution().executedPlan().toString()
