@@ -42,8 +42,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     keyed = docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("bigint"), stand_in))
     first = simhash.simhash_groups(keyed, KEY, shingle_words=3).filter(f"{KEY} = component_id").groupBy(KEY).agg(
         F.count("*").alias("_rows_"))
-    single = keyed.join(first.filter("_rows_ = 1"), KEY, "left_semi")
-    repeated = keyed.join(first.filter("_rows_ > 1"), KEY, "left_semi").dropDuplicates([KEY, "text"])
+    single = keyed.join(first.filter("_rows_ = 1").hint("merge"), KEY, "left_semi")
+    repeated = keyed.join(first.filter("_rows_ > 1").hint("merge"), KEY, "left_semi").dropDuplicates([KEY, "text"])
     return single.select(docs.columns).unionAll(repeated.select(docs.columns))
 
 
@@ -59,7 +59,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str)
     found = decontamination.contamination(keyed.select(F.col(KEY).alias("doc_id"), "text"),
                                           queries.table(spark, data_dir, "benchmark"))
     leaks = found.filter("n_hit > 0").select(F.col("id").alias(KEY)).distinct()
-    return keyed.join(leaks, KEY, "left_anti").select(docs.columns)
+    return keyed.join(leaks.hint("merge"), KEY, "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.max(F.octet_length("ids") / 4).cast("long").alias("tokens")))
         # Copies are counted before the join, so that a text with very many of them is few rows.
         copies = hashed.groupBy("hash", "lang", "source").agg(F.count("*").alias("documents"))
-        reports.append(copies.join(lengths, "hash").groupBy("lang", "source").agg(
+        reports.append(copies.join(lengths.hint("merge"), "hash").groupBy("lang", "source").agg(
             F.sum("documents").alias("documents"), F.sum(F.col("documents") * F.col("tokens")).alias("tokens"),
         ).select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "lang", "source", "documents", "tokens"))
     return reduce(DataFrame.unionAll, reports)

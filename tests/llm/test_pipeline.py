@@ -84,3 +84,10 @@ def test_token_budget_counts_what_each_stage_leaves(spark, tmp_path):
                 n, total = want[stage, lang, source]
                 want[stage, lang, source] = n + 1, total + tokens
     assert got == dict(want)
+
+
+def test_token_budget_sends_no_lengths_of_texts_through_the_driver(spark, tmp_path):
+    rows = [(i, f"the text of number {i} and some more words", "en", "s", None, None, None) for i in range(30)]
+    budget = corpus_pipeline.token_budget(spark, _folder(spark, tmp_path / "in", rows, [("b", "another text")]))
+    assert sum(r.documents for r in budget.collect() if r.stage == "documents") == 30
+    assert "BroadcastExchange" not in budget._jdf.queryExecution().executedPlan().toString()
