@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
+from ..functions.ordering import positioned
+from ..llm.batches import stored
+from .baskets import best_partners, pair_counts
 
 # Timed messages: segment, message, place in its series, date it counts from, months and days after it.
 TIMED_MESSAGES = (
@@ -109,26 +112,25 @@ def reactivation_products(features: DataFrame, clean: DataFrame, products: int =
 
     A product's score is the number of sale invoices that hold it together with
     a product of the customer's last invoice, summed over those products.
-    Products that the customer has bought before are left out.  An invoice is
-    unfolded into its pairs in place and the pairs are summed before the
-    shuffle, so their number is bounded by the catalogue, not by the sales.
+    Products that the customer has bought before are left out.  Lines are
+    reduced to one row per customer and invoice, with products as numbers in
+    the order of their codes; neither pairs of products nor customers times
+    products are ever rows.
     """
     sales = clean.filter((F.col("kind") == "sale") & F.col("stock_code").isNotNull())
+    catalogue = stored(positioned(sales.select("stock_code").distinct(), [F.col("stock_code")], "item").select(
+        "stock_code", (F.col("item") - 1).cast("int").alias("item")))
+    items = catalogue.count()
+    visits = stored(sales.select("customer_id", "invoice", "invoice_date", "stock_code").join(catalogue, "stock_code")
+                    .groupBy("customer_id", "invoice").agg(F.max("invoice_date").alias("bought"),
+                                                           F.collect_set("item").alias("items")))
+    every = F.array_distinct(F.flatten(F.collect_list("items")))
+    counts = stored(pair_counts(visits.groupBy("invoice").agg(every.alias("items")), items))
     at_risk = features.filter(F.col("segment") == "At Risk").select("customer_id")
-    own = sales.join(at_risk, "customer_id", "left_semi").groupBy("customer_id", "invoice", "stock_code").agg(
-        F.max("invoice_date").alias("bought"))
-    last = own.groupBy("customer_id").agg(F.max(F.struct("bought", "invoice")).alias("last")).select(
-        "customer_id", F.col("last.invoice").alias("invoice"))
-    basket = own.join(last, ["customer_id", "invoice"], "left_semi").select(
-        "customer_id", F.col("stock_code").alias("has"))
-    together = (sales.groupBy("invoice").agg(F.collect_set("stock_code").alias("codes"))
-                .select(F.explode("codes").alias("has"), "codes")
-                .join(basket.select("has").distinct(), "has", "left_semi")
-                .select("has", F.explode("codes").alias("stock_code"))
-                .groupBy("has", "stock_code").agg(F.count(F.lit(1)).alias("invoices")))
-    scores = (basket.join(together, "has").groupBy("customer_id", "stock_code").agg(F.sum("invoices").alias("score"))
-              .join(own, ["customer_id", "stock_code"], "left_anti"))
-    # At most one row per product of the catalogue and customer.
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    return scores.withColumn("product_rank", F.row_number().over(best)).filter(
-        F.col("product_rank") <= products).select("customer_id", "product_rank", "stock_code", "score")
+    customers = stored(visits.join(at_risk, "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.max(F.struct("bought", "invoice", "items")).alias("last"), every.alias("owned")).filter(
+        "last.invoice is not null").select("customer_id", F.col("last.items").alias("basket"), "owned"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    return (best_partners(customers, counts, items, products).withColumn("product_rank", F.row_number().over(best))
+            .filter(F.col("product_rank") <= products).join(catalogue, "item")
+            .select("customer_id", "product_rank", "stock_code", "score"))

@@ -4,10 +4,12 @@ Customers, invoices and products below are made up for the test.
 """
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 
-from patronage.operators import cleaning, models, targeting, tracking
+from patronage.operators import baskets, cleaning, models, targeting, tracking
 from patronage.plans import jobs
 
 LINES = ("invoice string, stock_code string, quantity bigint, invoice_date timestamp_ntz, "
@@ -36,6 +38,42 @@ def test_reactivation_products(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, "X", 2), (1, 2, "Y", 1), (1, 3, "Z", 1)]
 
 
+def most_rows(plan):
+    """The most rows that any step of an executed plan gave."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_rows(plan.plan())
+    count, inner = plan.metrics().get("numOutputRows"), plan.children()
+    return max([count.get().value() if count.isDefined() else 0, *(most_rows(inner.apply(k)) for k in range(inner.size()))])
+
+
+@pytest.mark.parametrize("blocks", [False, True])
+def test_reactivation_products_without_a_row_for_each_pair(spark, monkeypatch, blocks):
+    if blocks:  # a catalogue and customers too many for one task
+        for name, limit in {"COUNTERS": 700, "SCORED": 900, "LINES_PER_TASK": 500, "CUSTOMERS_PER_TASK": 4}.items():
+            monkeypatch.setattr(baskets, name, limit)
+    draw = random.Random(5)
+    codes = [f"{k}{letter}" for k in range(30) for letter in "aB"]
+    rows = [(str(i), code, i, 1.0, i % 15) for i in range(60) for code in draw.sample(codes, draw.choice([1, 5, 30]))]
+    bought, owned = {}, {}
+    for invoice, code, _, _, customer in rows:
+        bought.setdefault(int(invoice), set()).add(code)
+        owned.setdefault(customer, set()).add(code)
+    expected = []
+    for customer in range(0, 15, 2):
+        score = Counter()
+        for products in bought.values():
+            score.update({code: len(products & bought[45 + customer]) for code in products - owned[customer]})
+        best = sorted((-n, code) for code, n in score.items() if n)[:3]
+        expected += [(customer, rank, code, -n) for rank, (n, code) in enumerate(best, 1)]
+    segments = {c: "Lost" if c % 2 else "At Risk" for c in range(15)}
+    found = targeting.reactivation_products(customers(spark, segments), sales(spark, rows))
+    assert sorted(map(tuple, found.collect())) == expected and len(expected) > 10
+    assert most_rows(found._jdf.queryExecution().executedPlan()) <= len(rows)
+
+
 def test_success_metrics(spark):
     clean = sales(spark, [
         ("1", "A", 0, 1.0, 1), ("1", "B", 0, 1.0, 1), ("2", "A", 89, 1.0, 1), ("3", "A", 90, 1.0, 1),
